@@ -149,9 +149,9 @@ def tile_pairs(left: DataFrame, right: DataFrame, size: float = DEFAULT_TILE,
 
 
 def _with_shape(df: DataFrame, wkt_col: str, prefix: str) -> DataFrame:
-    g = G.parse_wkt(F.col(wkt_col))
-    return df.withColumn(f"{prefix}kind", g.kind).withColumn(f"{prefix}parts", g.parts) \
-        .withColumn("_box", G.bbox(g.parts))
+    parsed = df.withColumn("_g", G.parse_wkt(F.col(wkt_col)))
+    return parsed.withColumn(f"{prefix}kind", F.col("_g.kind")).withColumn(f"{prefix}parts", F.col("_g.parts")) \
+        .drop("_g").withColumn("_box", G.bbox(F.col(f"{prefix}parts")))
 
 
 def cells_without_streets(shapes: DataFrame, register: DataFrame, size: float = DEFAULT_TILE) -> DataFrame:
@@ -280,8 +280,11 @@ def _cum_edges(line: Column) -> Column:
                     lambda acc, v: acc + v).alias("cum")))
 
 
-def _crossing_fractions(line: Column, ring_edges: Column, total: Column) -> Column:
-    """Fractions of the line's planar length where it crosses any of the edges."""
+def _crossing_fractions(edges_col: str, ring_edges_col: str, total_col: str) -> Column:
+    """Fractions of a line's planar length where its edges (with lengths and the length
+    before them) cross any of the ring edges. Arguments name precomputed columns."""
+    total = F.col(total_col)
+
     def cross(e, f):
         rx, ry = e.b.x - e.a.x, e.b.y - e.a.y
         sx, sy = f.b.x - f.a.x, f.b.y - f.a.y
@@ -291,20 +294,24 @@ def _crossing_fractions(line: Column, ring_edges: Column, total: Column) -> Colu
         u = F.try_divide(qx * ry - qy * rx, den)
         hit = (den != 0) & (t >= 0) & (t <= 1) & (u >= 0) & (u <= 1)
         return F.when(hit, (e.cum + t * e.len) / total)
-    es = _cum_edges(line)
-    return F.flatten(F.transform(es, lambda e: F.filter(F.transform(ring_edges, lambda f: cross(e, f)),
-                                                        lambda v: v.isNotNull())))
+    return F.flatten(F.transform(F.col(edges_col), lambda e: F.filter(
+        F.transform(F.col(ring_edges_col), lambda f: cross(e, f)), lambda v: v.isNotNull())))
 
 
-def _point_at(line: Column, frac: Column, total: Column) -> Column:
+def _point_at(edges_col: str, frac: Column, total_col: str) -> Column:
     """The point at a fraction of the line's planar length."""
-    d = frac * total
-    es = _cum_edges(line)
-    e = F.element_at(F.filter(es, lambda x: x.cum <= d), -1)
+    d = frac * F.col(total_col)
+    e = F.element_at(F.filter(F.col(edges_col), lambda x: x.cum <= d), -1)
     t = F.when(e.len > 0, (d - e.cum) / e.len).otherwise(F.lit(0.0))
     return F.struct((e.a.x + t * (e.b.x - e.a.x)).alias("x"), (e.a.y + t * (e.b.y - e.a.y)).alias("y"))
 
 
+def _line_columns(df: DataFrame, parts_col: str = "l_parts") -> DataFrame:
+    """Add the line's edges with lengths (`_le`) and its planar length (`_lt`)."""
+    return df.withColumn("_le", _cum_edges(_line_of(F.col(parts_col)))) \
+        .withColumn("_ltot", F.aggregate(F.col("_le"), F.lit(0.0), lambda acc, e: acc + e.len))
+
+
 def line_pieces(lines: DataFrame, polygons: DataFrame, size: float = DEFAULT_TILE,
                 tol: float = 1e-5, id_col: str = "street_object_id") -> DataFrame:
     """Cut lines at every crossing with the polygons' boundaries and find each piece's polygons.
@@ -314,9 +321,10 @@ def line_pieces(lines: DataFrame, polygons: DataFrame, size: float = DEFAULT_TIL
     midpoint lies in a polygon within `tol`; `mid_inside` is false when it lies
     on the polygon's boundary only.
     """
-    pairs = tile_pairs(lines, polygons, size, margin=tol)
-    line, total = _line_of(F.col("l_parts")), G.path_length(F.col("l_parts"))
-    pairs = pairs.withColumn("_fr", _crossing_fractions(line, G.all_edges(F.col("c_parts")), total))
+    lines = _line_columns(lines)
+    pairs = tile_pairs(lines, polygons, size, margin=tol) \
+        .withColumn("_ce", G.all_edges(F.col("c_parts")))
+    pairs = pairs.withColumn("_fr", _crossing_fractions("_le", "_ce", "_ltot")).drop("_ce")
     cuts = pairs.groupBy(id_col).agg(F.flatten(F.collect_list("_fr")).alias("_cuts"))
     cuts = cuts.withColumn("_cuts", F.array_sort(F.array_distinct(F.filter(F.concat(
         F.array(F.lit(0.0), F.lit(1.0)), F.col("_cuts")), lambda v: (v >= 0) & (v <= 1)))))
@@ -325,15 +333,13 @@ def line_pieces(lines: DataFrame, polygons: DataFrame, size: float = DEFAULT_TIL
                                                       lambda a, b: F.struct(a.alias("f"), b.alias("t"))))
                          .alias("_p")) \
         .where(F.col("_p.t") - F.col("_p.f") > 1e-12)
-    tested = pieces.join(pairs.select(id_col, *CELL, "c_parts", "l_parts"), id_col, "inner")
-    mid = _point_at(_line_of(F.col("l_parts")), (F.col("_p.f") + F.col("_p.t")) / 2,
-                    G.path_length(F.col("l_parts")))
-    tested = tested.withColumn("_m", mid)
-    inside = G.point_in_polygon(F.col("_m.x"), F.col("_m.y"), F.col("c_parts"))
-    near = G.distance_to_boundary(F.col("_m.x"), F.col("_m.y"), F.col("c_parts"))
-    return (tested.where(inside | (near <= tol))
+    tested = pieces.join(pairs.select(id_col, *CELL, "c_parts", "_le", "_ltot"), id_col, "inner")
+    tested = tested.withColumn("_m", _point_at("_le", (F.col("_p.f") + F.col("_p.t")) / 2, "_ltot"))
+    tested = tested.withColumn("_in", G.point_in_polygon(F.col("_m.x"), F.col("_m.y"), F.col("c_parts"))) \
+        .withColumn("_near", G.distance_to_boundary(F.col("_m.x"), F.col("_m.y"), F.col("c_parts")))
+    return (tested.where(F.col("_in") | (F.col("_near") <= tol))
             .select(id_col, *CELL, F.col("_p.f").alias("from_frac"), F.col("_p.t").alias("to_frac"),
-                    (inside & (near > 0)).alias("mid_inside")))
+                    (F.col("_in") & (F.col("_near") > 0)).alias("mid_inside")))
 
 
 def cut_streets(register: DataFrame, shapes: DataFrame, size: float = DEFAULT_TILE,
@@ -359,8 +365,8 @@ def filter_by_coverage(counts: DataFrame, zone_wkt: str, anchor: str = "area",
     union of those anchor cells (not only on its boundary)."""
     shapes = distinct_cell_shapes(counts)
     rkind, rparts = G.parse_wkt_python(zone_wkt)
-    g = G.parse_wkt(F.col("shape"))
-    parsed = shapes.withColumn("c_kind", g.kind).withColumn("c_parts", g.parts) \
+    parsed = shapes.withColumn("_g", G.parse_wkt(F.col("shape"))) \
+        .withColumn("c_kind", F.col("_g.kind")).withColumn("c_parts", F.col("_g.parts")).drop("_g") \
         .where(F.col("c_parts").isNotNull())
     hit = G.shapes_intersect(F.col("c_kind"), F.col("c_parts"), F.lit(rkind), G.parts_literal(rparts))
     anchors = parsed.where((F.col("data_source") == anchor) & hit)
@@ -397,14 +403,13 @@ def filter_by_coverage(counts: DataFrame, zone_wkt: str, anchor: str = "area",
 
 def _all_piece_count(lines: DataFrame, polys: DataFrame, size: float) -> DataFrame:
     """Number of pieces each line is cut into by the polygons' borders."""
-    pairs = tile_pairs(lines, polys, size)
-    line, total = _line_of(F.col("l_parts")), G.path_length(F.col("l_parts"))
-    fr = pairs.withColumn("_fr", _crossing_fractions(line, G.all_edges(F.col("c_parts")), total)) \
+    pairs = tile_pairs(_line_columns(lines), polys, size).withColumn("_ce", G.all_edges(F.col("c_parts")))
+    fr = pairs.withColumn("_fr", _crossing_fractions("_le", "_ce", "_ltot")) \
         .groupBy("_cell").agg(F.flatten(F.collect_list("_fr")).alias("_cuts"))
-    cuts = F.array_sort(F.array_distinct(F.filter(F.concat(F.array(F.lit(0.0), F.lit(1.0)), F.col("_cuts")),
-                                                  lambda v: (v >= 0) & (v <= 1))))
-    n = F.size(cuts)
-    gaps = F.zip_with(F.slice(cuts, 1, n - 1), F.slice(cuts, 2, n - 1), lambda a, b: b - a)
+    fr = fr.withColumn("_cuts", F.array_sort(F.array_distinct(F.filter(
+        F.concat(F.array(F.lit(0.0), F.lit(1.0)), F.col("_cuts")), lambda v: (v >= 0) & (v <= 1)))))
+    n = F.size("_cuts")
+    gaps = F.zip_with(F.slice("_cuts", 1, n - 1), F.slice("_cuts", 2, n - 1), lambda a, b: b - a)
     counted = fr.select("_cell", F.size(F.filter(gaps, lambda g: g > 1e-12)).alias("_pieces"))
     no_pairs = lines.select("_cell").join(counted, "_cell", "left_anti").withColumn("_pieces", F.lit(1))
     return counted.unionByName(no_pairs)

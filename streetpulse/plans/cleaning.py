@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from streetpulse.operators import counts as C
 from streetpulse.operators import timeseries as TS
 from streetpulse.plans.preparation import prepare
-from streetpulse.sources.tables import read_counts, read_table
+from streetpulse.session import output_dir
+from streetpulse.sources.tables import read_counts, read_table, read_written_counts, write_counts
 
 
 def _counts(spark, d):
@@ -21,8 +22,14 @@ def _segments(spark, d):
     return read_table(spark, d, "street_segments")
 
 
-def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _counts(spark, tables_dir)
+def ingest_counts(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Raw count rows read by column name into the canonical schema, written as the
+    counts table partitioned by UTC day (a rerun replaces the same days), and
+    returned as written."""
+    counts = _counts(spark, tables_dir)
+    out_path = output_dir(spark, out_path, "counts")
+    write_counts(counts, out_path)
+    return read_written_counts(spark, out_path, counts.columns)
 
 
 def dedupe_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,9 +119,9 @@ def select_series(spark: SparkSession, tables_dir: str, series: DataFrame | None
 
 def merge_counts(spark: SparkSession, tables_dir: str, ids: DataFrame | None = None,
                  start=None, end=None, out_path: str | None = None) -> DataFrame:
-    """Union of the count feeds in the folder, within bounds and listed cells."""
+    """Union of the count feeds in the folder, within bounds and listed cells,
+    written as one count file (default: a fresh folder below the shared folder)."""
     merged = C.merge_counts([_counts(spark, tables_dir)], ids, start, end)
-    if out_path is not None:
-        from streetpulse.sources.tables import write_counts
-        write_counts(merged, out_path)
-    return merged
+    out_path = output_dir(spark, out_path, "merged-counts")
+    write_counts(merged, out_path)
+    return read_written_counts(spark, out_path, merged.columns)

@@ -91,10 +91,12 @@ def read_densities(spark: SparkSession, tables_dir: str, start=None, end=None) -
 
 def write_results(spark: SparkSession, tables_dir: str, run_id: str = "run_a",
                   out_path: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """A run's densities labelled by batch; with `out_path`, also publishes the run."""
-    from streetpulse.sources.sinks import run_densities, write_results as publish
+    """Publish a stored run: densities and slacks partitioned by batch, and the
+    streets table, under `out_path` (default: a fresh folder below the shared
+    folder). Returns the run's densities labelled by batch."""
+    from streetpulse.session import output_dir
+    from streetpulse.sources.sinks import write_results as publish
     runs = _runs(spark, tables_dir)
-    if out_path is None:
-        return run_densities(runs, run_id)
+    out_path = output_dir(spark, out_path, "results")
     return publish(runs, _slacks(spark, tables_dir), A.street_catalog(_segments(spark, tables_dir)),
                    run_id, out_path, fmt)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streetpulse.session import output_dir
 from streetpulse.sources import feeds as FD
 from streetpulse.sources import sinks as SK
-from streetpulse.sources.tables import read_table, write_counts
+from streetpulse.sources.tables import read_table, read_written_counts, write_counts
 
 
 def read_passes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,16 +23,17 @@ def bucket_passes(spark: SparkSession, tables_dir: str, period_seconds: int = 30
 
 
 def passes_to_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Loop-counter count rows; with `out_dir`, writes them as a count file and reports
-    the devices whose street is missing from the register."""
+    """Loop-counter count rows, written as a count file under `out_dir` (default: a
+    fresh folder below the shared folder) with the devices whose street is missing
+    from the register reported beside them; returns the written rows."""
     buckets = bucket_passes(spark, tables_dir)
     devices = read_table(spark, tables_dir, "device_map")
     register = read_table(spark, tables_dir, "road_register")
     rows = FD.passes_to_counts(buckets, devices, register)
-    if out_dir is not None:
-        write_counts(rows, f"{out_dir}/counts")
-        FD.unmapped_devices(buckets, devices, register).write.mode("overwrite").parquet(f"{out_dir}/violations")
-    return rows
+    out_dir = output_dir(spark, out_dir, "passes-to-counts")
+    write_counts(rows, f"{out_dir}/counts")
+    FD.unmapped_devices(buckets, devices, register).write.mode("overwrite").parquet(f"{out_dir}/violations")
+    return read_written_counts(spark, f"{out_dir}/counts", rows.columns)
 
 
 def read_hourly_reports(spark: SparkSession, tables_dir: str, start=None, end=None,
@@ -40,19 +42,21 @@ def read_hourly_reports(spark: SparkSession, tables_dir: str, start=None, end=No
 
 
 def reports_to_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Camera count rows; with `out_dir`, writes them as a count file and reports the
-    report segments without a street mapping."""
+    """Camera count rows, written as a count file under `out_dir` (default: a fresh
+    folder below the shared folder) with the report segments that have no street
+    mapping reported beside them; returns the written rows."""
     hourly = read_hourly_reports(spark, tables_dir)
     segments = read_table(spark, tables_dir, "street_segments")
     rows = FD.reports_to_counts(hourly, segments)
-    if out_dir is not None:
-        write_counts(rows, f"{out_dir}/counts")
-        FD.unmapped_report_segments(hourly, segments).write.mode("overwrite").parquet(f"{out_dir}/violations")
-    return rows
+    out_dir = output_dir(spark, out_dir, "reports-to-counts")
+    write_counts(rows, f"{out_dir}/counts")
+    FD.unmapped_report_segments(hourly, segments).write.mode("overwrite").parquet(f"{out_dir}/violations")
+    return read_written_counts(spark, f"{out_dir}/counts", rows.columns)
 
 
 def write_features(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Register streets as GeoJSON feature lines, written as one text output per run."""
     register = read_table(spark, tables_dir, "road_register")
-    if out_path is None:
-        return SK.features(register)
-    return SK.write_features(register, out_path)
+    out_path = output_dir(spark, out_path, "features")
+    SK.write_features(register, out_path)
+    return spark.read.text(out_path)

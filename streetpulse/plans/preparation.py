@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streetpulse.functions.timefuncs import utc_date
 from streetpulse.operators import counts as C
 from streetpulse.operators import timeseries as TS
+from streetpulse.session import output_dir
 from streetpulse.sources.tables import read_counts, read_table
 
 PREPARED_COLUMNS = ["data_source", "data_source_index", "modality", "measurement_type",
@@ -39,18 +40,18 @@ def prepare(counts: DataFrame, segments: DataFrame, step_seconds: int = TS.STEP_
 def prepare_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Prepared counts of the tables in `tables_dir`.
 
-    With `out_dir`, also writes them partitioned by UTC day under
-    `out_dir/prepared_counts` and the input defects under
-    `out_dir/contract_violations`.
+    Writes them partitioned by UTC day under `out_dir/prepared_counts` and the
+    input defects under `out_dir/contract_violations` (default `out_dir`: a
+    fresh folder below the shared folder), and returns the written counts.
     """
     counts = read_counts(spark, tables_dir)
     segments = read_table(spark, tables_dir, "street_segments")
     prepared = prepare(counts, segments)
-    if out_dir is not None:
-        write_prepared(prepared, f"{out_dir}/prepared_counts")
-        C.contract_violations(counts, segments).write.mode("overwrite") \
-            .parquet(f"{out_dir}/contract_violations")
-    return prepared
+    out_dir = output_dir(spark, out_dir, "prepared")
+    write_prepared(prepared, f"{out_dir}/prepared_counts")
+    C.contract_violations(counts, segments).write.mode("overwrite") \
+        .parquet(f"{out_dir}/contract_violations")
+    return spark.read.parquet(f"{out_dir}/prepared_counts").select(*PREPARED_COLUMNS)
 
 
 def write_prepared(prepared: DataFrame, path: str) -> None:

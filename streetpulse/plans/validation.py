@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streetpulse.operators import spatial as S
 from streetpulse.operators import validation as V
 from streetpulse.operators.allocation import street_catalog
+from streetpulse.session import output_dir
 from streetpulse.sources.sessions import read_sessions as sessions_of
 from streetpulse.sources.tables import read_table
 
@@ -69,13 +70,15 @@ def name_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def map_match(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Matched survey rows; with `out_dir`, writes the share matched and a session file."""
+    """Matched survey rows. Writes the share matched and the matched rows as a
+    session file under `out_dir` (default: a fresh folder below the shared folder)."""
     matched = S.map_match(_survey(spark, tables_dir), _register(spark, tables_dir))
-    if out_dir is not None:
-        matched = matched.checkpoint(eager=True)
-        S.match_share(matched).write.mode("overwrite").json(f"{out_dir}/match_share")
-        V.survey_to_sessions(matched, SURVEY_START, SURVEY_END, SURVEY_SESSION) \
-            .write.mode("overwrite").option("header", True).csv(f"{out_dir}/sessions")
+    out_dir = output_dir(spark, out_dir, "map-match")
+    matched.write.mode("overwrite").parquet(f"{out_dir}/matched")
+    matched = spark.read.parquet(f"{out_dir}/matched")
+    S.match_share(matched).write.mode("overwrite").json(f"{out_dir}/match_share")
+    V.survey_to_sessions(matched, SURVEY_START, SURVEY_END, SURVEY_SESSION) \
+        .write.mode("overwrite").option("header", True).csv(f"{out_dir}/sessions")
     return matched
 
 

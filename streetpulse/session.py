@@ -46,3 +46,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder name below the shared folder, unique to this call."""
     base = shared_dir(spark)
     return os.path.join(base, "streetpulse", f"{label}-{uuid.uuid4().hex}")
+
+
+def output_dir(spark: SparkSession, path: str | None, label: str) -> str:
+    """`path` when the caller names one, else a fresh folder below the shared folder."""
+    return path if path is not None else scratch_path(spark, label)

@@ -113,3 +113,8 @@ def filter_time(df: DataFrame, start=None, end=None, col: str = "timestamp") ->
     if end is not None:
         df = df.where(F.col(col) <= F.lit(end).cast("timestamp"))
     return df
+
+
+def read_written_counts(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Count rows written by `write_counts`, in their original columns."""
+    return spark.read.parquet(path).select(*columns)

@@ -125,3 +125,55 @@ def merge_counts(spark: SparkSession, tables_dir: str, ids: DataFrame | None = N
     out_path = output_dir(spark, out_path, "merged-counts")
     write_counts(merged, out_path)
     return read_written_counts(spark, out_path, merged.columns)
+
+
+# Reference SQL (DuckDB, one view per table) stating what some of these jobs return;
+# the tests compare the jobs with it.
+
+DEDUPE_COUNTS_SQL = """
+SELECT DISTINCT data_source, "index" AS data_source_index, "timestamp", modality,
+       CASE WHEN isnan("count") THEN NULL ELSE "count" END AS "count",
+       CASE WHEN isnan(speed) THEN NULL ELSE speed END AS speed, measurement_type
+FROM sensor_counts
+"""
+
+SNAP_TIMESTAMPS_SQL = """
+SELECT data_source, "index" AS data_source_index,
+       to_timestamp(floor((floor(epoch_us("timestamp") / 1000000) + 30) / 60) * 60) AS "timestamp",
+       modality,
+       CASE WHEN isnan("count") THEN NULL ELSE "count" END AS "count",
+       CASE WHEN isnan(speed) THEN NULL ELSE speed END AS speed,
+       measurement_type
+FROM sensor_counts
+"""
+
+MAP_MODALITIES_SQL = """
+SELECT data_source, "index" AS data_source_index, "timestamp",
+       CASE WHEN modality IN ('bike', 'velo_od') THEN 'bike_density'
+            WHEN modality IN ('pedestrian', 'walk') THEN 'pedestrian_density'
+            WHEN modality IN ('car', 'truck', 'publicTransport', 'lorry', 'heavy', 'public_transport',
+                              'motorized', 'bus', 'van') THEN 'mot_density'
+            ELSE 'all' END AS modality,
+       CASE WHEN isnan("count") THEN NULL ELSE "count" END AS "count",
+       CASE WHEN isnan(speed) THEN NULL ELSE speed END AS speed,
+       coalesce(measurement_type, 'count') AS measurement_type,
+       modality AS raw_modality
+FROM sensor_counts
+"""
+
+ATTACH_CELL_LENGTH_SQL = """
+SELECT c.data_source, c.data_source_index, s.cell_length
+FROM (SELECT DISTINCT data_source, "index" AS data_source_index FROM sensor_counts) c
+LEFT JOIN (SELECT data_source, data_source_index, sum(street_segment_length) AS cell_length
+           FROM street_segments GROUP BY data_source, data_source_index) s
+  ON s.data_source = c.data_source AND s.data_source_index = c.data_source_index
+"""
+
+COUNTS_ON_NETWORK_SQL = """
+SELECT data_source, "index" AS data_source_index, "timestamp", modality,
+       CASE WHEN isnan("count") THEN NULL ELSE "count" END AS "count",
+       CASE WHEN isnan(speed) THEN NULL ELSE speed END AS speed, measurement_type, refRoadSegment, locationrange
+FROM sensor_counts c
+WHERE EXISTS (SELECT 1 FROM street_segments s
+              WHERE s.data_source = c.data_source AND s.data_source_index = c."index")
+"""

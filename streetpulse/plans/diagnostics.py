@@ -100,3 +100,33 @@ def write_results(spark: SparkSession, tables_dir: str, run_id: str = "run_a",
     out_path = output_dir(spark, out_path, "results")
     return publish(runs, _slacks(spark, tables_dir), A.street_catalog(_segments(spark, tables_dir)),
                    run_id, out_path, fmt)
+
+
+# Reference SQL (DuckDB, one view per table) stating what some of these jobs return;
+# the tests compare the jobs with it.
+
+UNPIVOT_DENSITIES_SQL = """
+SELECT run_id, street_object_id, "timestamp", 'bg_density' AS modality, bg_density AS density FROM density_runs
+UNION ALL
+SELECT run_id, street_object_id, "timestamp", 'bike_density', bike_density FROM density_runs
+UNION ALL
+SELECT run_id, street_object_id, "timestamp", 'mot_density', mot_density FROM density_runs
+UNION ALL
+SELECT run_id, street_object_id, "timestamp", 'pedestrian_density', pedestrian_density FROM density_runs
+"""
+
+NEGATIVE_SLACKS_SQL = """
+SELECT run_id, data_source, count(*) AS negatives, count(DISTINCT data_source_index) AS cells
+FROM slack_runs
+WHERE solution < -1e-9
+GROUP BY run_id, data_source
+"""
+
+SLACK_SUMMARY_SQL = """
+SELECT run_id, data_source, count(*) AS n, avg(solution) AS mean, stddev_samp(solution) AS std,
+       min(solution) AS "min", quantile_cont(solution, 0.25) AS p25, quantile_cont(solution, 0.5) AS p50,
+       quantile_cont(solution, 0.75) AS p75, max(solution) AS "max"
+FROM slack_runs
+WHERE solution IS NOT NULL
+GROUP BY run_id, data_source
+"""

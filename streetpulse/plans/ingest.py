@@ -60,3 +60,13 @@ def write_features(spark: SparkSession, tables_dir: str, out_path: str | None =
     out_path = output_dir(spark, out_path, "features")
     SK.write_features(register, out_path)
     return spark.read.text(out_path)
+
+
+# Reference SQL (DuckDB, one view per table) for the per-device totals; the tests
+# compare the job with it.
+PASSES_PER_DEVICE_SQL = """
+SELECT regexp_replace(regexp_extract(file_name, '([^_]*)$', 1), '\\.json$', '') AS device,
+       CAST(sum(itemsCount) AS BIGINT) AS items, count(*) AS files
+FROM pass_files
+GROUP BY 1
+"""

@@ -89,3 +89,17 @@ def survey_to_sessions(spark: SparkSession, tables_dir: str, start: str = SURVEY
 
 def match_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.match_share(map_match(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, one view per table) for the tally totals; the tests
+# compare the job with it.
+TALLY_TOTALS_SQL = """
+SELECT objectId,
+       CAST(sum(car) AS BIGINT) AS car, CAST(sum(pedestrian) AS BIGINT) AS pedestrian,
+       CAST(sum(bike) AS BIGINT) AS bike, CAST(sum(truck) AS BIGINT) AS truck,
+       CAST(sum(publicTransport) AS BIGINT) AS publicTransport, CAST(sum(velo) AS BIGINT) AS velo,
+       CASE WHEN sum(bike) = 0 OR sum(velo) IS NULL THEN NULL
+            ELSE CAST(sum(velo) AS DOUBLE) / CAST(sum(bike) AS DOUBLE) END AS velo_ratio
+FROM tally_sessions
+GROUP BY objectId
+"""

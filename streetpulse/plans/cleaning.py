@@ -177,3 +177,52 @@ FROM sensor_counts c
 WHERE EXISTS (SELECT 1 FROM street_segments s
               WHERE s.data_source = c.data_source AND s.data_source_index = c."index")
 """
+
+# Raw mode names to model modalities, as SQL: bike and velo_od are bikes; pedestrian
+# and walk pedestrians; car, truck, publicTransport, lorry, heavy, public_transport,
+# motorized, bus and van motorised traffic; anything else counts all modes.
+MODE_CASE_SQL = """CASE WHEN modality IN ('bike', 'velo_od') THEN 'bike_density'
+            WHEN modality IN ('pedestrian', 'walk') THEN 'pedestrian_density'
+            WHEN modality IN ('car', 'truck', 'publicTransport', 'lorry', 'heavy', 'public_transport',
+                              'motorized', 'bus', 'van') THEN 'mot_density'
+            ELSE 'all' END"""
+
+ROLLUP_MODALITIES_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT data_source, "index" AS data_source_index, "timestamp", modality,
+         CASE WHEN isnan("count") THEN NULL ELSE "count" END AS "count",
+         CASE WHEN isnan(speed) THEN NULL ELSE speed END AS speed, measurement_type
+  FROM sensor_counts),
+s AS (
+  SELECT data_source, data_source_index,
+         to_timestamp(floor((floor(epoch_us("timestamp") / 1000000) + 30) / 60) * 60) AS "timestamp",
+         {MODE_CASE_SQL} AS modality,
+         "count", speed, coalesce(measurement_type, 'count') AS measurement_type
+  FROM d)
+SELECT data_source, data_source_index, "timestamp", modality, sum(coalesce("count", 0)) AS "count",
+       avg(speed) AS speed, measurement_type
+FROM s
+GROUP BY data_source, data_source_index, "timestamp", modality, measurement_type
+"""
+
+FILL_SPEEDS_SQL = f"""
+WITH r AS ({ROLLUP_MODALITIES_SQL})
+SELECT data_source, data_source_index, "timestamp", modality, "count",
+       coalesce(speed, CASE modality WHEN 'bike_density' THEN 4.17 WHEN 'pedestrian_density' THEN 1.39
+                                     WHEN 'mot_density' THEN 8.33 END) AS speed,
+       measurement_type
+FROM r
+"""
+
+INFER_FREQUENCY_SQL = f"""
+WITH r AS ({ROLLUP_MODALITIES_SQL}),
+t AS (SELECT DISTINCT data_source, data_source_index, modality, measurement_type, "timestamp" FROM r),
+g AS (SELECT *, epoch("timestamp") - epoch(lag("timestamp") OVER (
+        PARTITION BY data_source, data_source_index, modality, measurement_type ORDER BY "timestamp")) AS gap
+      FROM t)
+SELECT data_source, data_source_index, modality, measurement_type,
+       CASE WHEN measurement_type = 'point_measurement' THEN CAST(coalesce(min(gap), 3600) AS DOUBLE) END
+         AS frequency
+FROM g
+GROUP BY data_source, data_source_index, modality, measurement_type
+"""

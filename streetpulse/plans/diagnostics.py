@@ -130,3 +130,24 @@ FROM slack_runs
 WHERE solution IS NOT NULL
 GROUP BY run_id, data_source
 """
+
+COMPARE_RUNS_SQL = f"""
+WITH u AS ({UNPIVOT_DENSITIES_SQL}),
+a AS (SELECT street_object_id, modality, "timestamp", density FROM u WHERE run_id = 'run_a'),
+b AS (SELECT street_object_id, modality, "timestamp", density FROM u WHERE run_id = 'run_b'),
+j AS (
+  SELECT coalesce(a.street_object_id, b.street_object_id) AS street_object_id,
+         coalesce(a.modality, b.modality) AS modality,
+         coalesce(a."timestamp", b."timestamp") AS "timestamp",
+         a.density AS density_a, b.density AS density_b
+  FROM a FULL OUTER JOIN b
+    ON a.street_object_id = b.street_object_id AND a.modality = b.modality AND a."timestamp" = b."timestamp")
+SELECT street_object_id, modality, "timestamp", density_a, density_b,
+       CASE WHEN density_a = 0 OR density_a IS NULL OR density_b IS NULL THEN NULL
+            ELSE density_b / density_a END AS ratio,
+       abs(density_b - density_a) AS abs_error,
+       CASE WHEN density_a = 0 THEN NULL ELSE abs(density_b - density_a) / abs(density_a) END AS rel_error,
+       row_number() OVER (ORDER BY abs(density_b - density_a) DESC NULLS LAST, street_object_id, modality,
+                          "timestamp") AS rank
+FROM j
+"""

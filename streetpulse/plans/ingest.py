@@ -70,3 +70,17 @@ SELECT regexp_replace(regexp_extract(file_name, '([^_]*)$', 1), '\\.json$', '')
 FROM pass_files
 GROUP BY 1
 """
+
+READ_PASSES_SQL = """
+SELECT regexp_replace(regexp_extract(file_name, '([^_]*)$', 1), '\\.json$', '') AS device,
+       CAST(e."timestamp" AS TIMESTAMPTZ) AS pass_time, e."type" AS vehicle_type, e.speed AS speed_kmh
+FROM (SELECT file_name, unnest(data) AS e FROM pass_files)
+"""
+
+BUCKET_PASSES_SQL = f"""
+WITH p AS ({READ_PASSES_SQL})
+SELECT device, 'bike' AS modality, to_timestamp(floor(epoch_us(pass_time) / 300000000) * 300) AS bucket_start,
+       count(*) AS passes, avg(speed_kmh) / 3.6 AS mean_speed
+FROM p
+GROUP BY device, bucket_start
+"""

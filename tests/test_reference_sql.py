@@ -23,6 +23,14 @@ CASES = [
     ("passes_per_device", ingest.passes_per_device, ingest.PASSES_PER_DEVICE_SQL),
     ("bounding_box", spatial.bounding_box, spatial.BOUNDING_BOX_SQL),
     ("normalize_weights", allocation.normalize_weights, allocation.NORMALIZE_WEIGHTS_SQL),
+    ("rollup_modalities", cleaning.rollup_modalities, cleaning.ROLLUP_MODALITIES_SQL),
+    ("fill_speeds", cleaning.fill_speeds, cleaning.FILL_SPEEDS_SQL),
+    ("infer_frequency", cleaning.infer_frequency, cleaning.INFER_FREQUENCY_SQL),
+    ("cell_modalities", allocation.cell_modalities, allocation.CELL_MODALITIES_SQL),
+    ("street_catalog", allocation.street_catalog, allocation.STREET_CATALOG_SQL),
+    ("compare_runs", diagnostics.compare_runs, diagnostics.COMPARE_RUNS_SQL),
+    ("read_passes", ingest.read_passes, ingest.READ_PASSES_SQL),
+    ("bucket_passes", ingest.bucket_passes, ingest.BUCKET_PASSES_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]

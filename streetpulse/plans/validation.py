@@ -103,3 +103,90 @@ SELECT objectId,
 FROM tally_sessions
 GROUP BY objectId
 """
+
+# Speeds (m/s) assumed for each tallied vehicle type when turning a tally into a
+# density band: pedestrians 1.5, bikes 3.3, everything else 13.7 km/h.
+ACCEPTANCE_BANDS_SQL = """
+WITH s AS (
+  SELECT sessionId, objectId, to_timestamp("start" / 1000.0) AS st, to_timestamp("end" / 1000.0) AS en,
+         ("end" - "start") / 1000.0 AS dur, car, pedestrian, bike, truck, publicTransport
+  FROM tally_sessions
+  WHERE ("end" - "start") / 1000.0 > 295),
+v AS (
+  SELECT s.*, x.vt,
+         CASE x.vt WHEN 'car' THEN car WHEN 'pedestrian' THEN pedestrian WHEN 'bike' THEN bike
+                   WHEN 'truck' THEN truck ELSE publicTransport END AS n,
+         CASE x.vt WHEN 'pedestrian' THEN 1.5 WHEN 'bike' THEN 3.3 ELSE 13.7 / 3.6 END AS sp
+  FROM s, (VALUES ('car'), ('pedestrian'), ('bike'), ('truck'), ('publicTransport')) AS x(vt))
+SELECT sessionId, objectId AS street_object_id, st AS "start", en AS "end", vt AS vehicle_type,
+       (n / dur) / (1.5 * sp) AS lower, (n / dur) / (0.66 * sp) AS upper
+FROM v
+"""
+
+EXPAND_BANDS_SQL = f"""
+WITH b AS ({ACCEPTANCE_BANDS_SQL}),
+m AS (
+  SELECT street_object_id, vehicle_type, to_timestamp(floor(epoch_us("start") / 300000000) * 300) AS mt,
+         1 AS is_start, "start" AS raw, sessionId, lower, upper FROM b
+  UNION ALL
+  SELECT street_object_id, vehicle_type, to_timestamp(floor(epoch_us("end") / 300000000) * 300),
+         0, "end", sessionId, NULL, NULL FROM b),
+w AS (
+  SELECT street_object_id, vehicle_type, mt,
+         arg_max(struct_pack(s := is_start, lo := lower, up := upper),
+                 struct_pack(s := is_start, r := raw, id := sessionId)) AS win
+  FROM m GROUP BY street_object_id, vehicle_type, mt),
+g AS (
+  SELECT street_object_id, vehicle_type,
+         unnest(generate_series(min(mt), max(mt), INTERVAL 5 MINUTE)) AS ts
+  FROM w GROUP BY street_object_id, vehicle_type)
+SELECT g.street_object_id, g.vehicle_type, g.ts AS "timestamp", w.win.lo AS lower, w.win.up AS upper
+FROM g ASOF JOIN w
+  ON g.street_object_id = w.street_object_id AND g.vehicle_type = w.vehicle_type AND g.ts >= w.mt
+WHERE w.win.s = 1
+"""
+
+ROLLUP_BANDS_SQL = f"""
+WITH e AS ({EXPAND_BANDS_SQL})
+SELECT "timestamp", street_object_id,
+       CASE vehicle_type WHEN 'bike' THEN 'bike_density' WHEN 'pedestrian' THEN 'pedestrian_density'
+                         ELSE 'mot_density' END AS modality,
+       sum(lower) AS density_lower_bound, sum(upper) AS density_upper_bound
+FROM e GROUP BY ALL
+"""
+
+BAND_HIT_RATES_SQL = f"""
+WITH r AS ({ROLLUP_BANDS_SQL}),
+u AS (
+  SELECT run_id, street_object_id, "timestamp", 'bg_density' AS modality, bg_density AS density FROM density_runs
+  UNION ALL SELECT run_id, street_object_id, "timestamp", 'bike_density', bike_density FROM density_runs
+  UNION ALL SELECT run_id, street_object_id, "timestamp", 'mot_density', mot_density FROM density_runs
+  UNION ALL SELECT run_id, street_object_id, "timestamp", 'pedestrian_density', pedestrian_density FROM density_runs)
+SELECT u.run_id, u.street_object_id, u.modality, count(*) AS steps,
+       avg(CASE WHEN u.density >= r.density_lower_bound AND u.density <= r.density_upper_bound THEN 1.0
+                ELSE 0.0 END) AS hit_rate
+FROM u JOIN r ON u."timestamp" = r."timestamp" AND u.street_object_id = r.street_object_id
+             AND u.modality = r.modality
+GROUP BY u.run_id, u.street_object_id, u.modality
+"""
+
+VALIDATION_SCORE_SQL = f"""
+WITH h AS ({BAND_HIT_RATES_SQL}),
+c AS (
+  SELECT street_object_id,
+         arg_min(street_object_length, street_segment_id) FILTER (WHERE street_object_length IS NOT NULL)
+           AS street_object_length
+  FROM street_segments GROUP BY street_object_id),
+t AS (
+  SELECT run_id, sum(street_object_length) AS total
+  FROM (SELECT DISTINCT h.run_id, h.street_object_id, c.street_object_length
+        FROM h JOIN c ON h.street_object_id = c.street_object_id)
+  GROUP BY run_id),
+m AS (
+  SELECT h.run_id, h.modality, sum(h.hit_rate * c.street_object_length) / any_value(t.total) AS score
+  FROM h JOIN c ON h.street_object_id = c.street_object_id JOIN t ON h.run_id = t.run_id
+  GROUP BY h.run_id, h.modality)
+SELECT run_id, modality, score FROM m
+UNION ALL
+SELECT run_id, 'overall', avg(score) FROM m GROUP BY run_id
+"""

@@ -151,3 +151,28 @@ SELECT street_object_id, modality, "timestamp", density_a, density_b,
                           "timestamp") AS rank
 FROM j
 """
+
+EXTREME_SLACK_CELLS_SQL = """
+WITH p AS (
+  SELECT run_id, data_source, data_source_index, max(abs(solution)) AS peak
+  FROM slack_runs WHERE solution IS NOT NULL
+  GROUP BY run_id, data_source, data_source_index),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id, data_source ORDER BY peak DESC, data_source_index) AS rl,
+            row_number() OVER (PARTITION BY run_id, data_source ORDER BY peak ASC, data_source_index) AS rs
+  FROM p)
+SELECT run_id, data_source, 'largest' AS side, CAST(rl AS INT) AS rank, data_source_index, peak FROM r WHERE rl <= 3
+UNION ALL
+SELECT run_id, data_source, 'smallest', CAST(rs AS INT), data_source_index, peak FROM r WHERE rs <= 3
+"""
+
+SCALE_FOR_MAP_SQL = """
+WITH d AS (SELECT street_object_id, "timestamp", mot_density AS value FROM density_runs WHERE run_id = 'run_a'),
+s AS (SELECT min(value) AS mn, max(value) AS mx,
+             quantile_cont(value, [1 / 6, 2 / 6, 3 / 6, 4 / 6, 5 / 6]) AS q FROM d)
+SELECT street_object_id, "timestamp", value,
+       CASE WHEN value IS NULL THEN NULL WHEN mx = mn THEN 0.0 ELSE (value - mn) / (mx - mn) END AS position,
+       CASE WHEN value IS NULL THEN NULL
+            ELSE CAST(1 + len(list_filter(q, lambda c: c < value)) AS INT) END AS quantile_class
+FROM d, s
+"""

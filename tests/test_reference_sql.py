@@ -31,6 +31,8 @@ CASES = [
     ("compare_runs", diagnostics.compare_runs, diagnostics.COMPARE_RUNS_SQL),
     ("read_passes", ingest.read_passes, ingest.READ_PASSES_SQL),
     ("bucket_passes", ingest.bucket_passes, ingest.BUCKET_PASSES_SQL),
+    ("extreme_slack_cells", diagnostics.extreme_slack_cells, diagnostics.EXTREME_SLACK_CELLS_SQL),
+    ("scale_for_map", diagnostics.scale_for_map, diagnostics.SCALE_FOR_MAP_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]

@@ -153,3 +153,45 @@ def test_blend_is_length_squared_weighted(spark):
     r = A.blend_targets(rows).collect()[0]
     assert r.a == pytest.approx(1000.0)
     assert r.estimate == pytest.approx((100 * 1.0 + 900 * 2.0) / 1000.0)
+
+
+def _random_problem(rng, n_streets: int, n_rows: int) -> qp.Problem:
+    n = 4 * n_streets
+    a = rng.uniform(100, 40000, n)
+    t = rng.uniform(0, 2.5, n)
+    hi = np.tile([1.0, 2.0, 0.556, 2.0], n_streets)
+    k_row, k_var, k_val = [], [], []
+    for k in range(n_rows):
+        members = rng.choice(n, size=rng.integers(1, min(n, 12) + 1), replace=False)
+        k_row += [k] * len(members)
+        k_var += list(members)
+        k_val += list(rng.uniform(10, 200, len(members)))
+    if n_rows > 1:
+        # a repeated row of the same cell, as two raw modes of one camera give
+        rows = np.array(k_row)
+        k_row += [n_rows] * int((rows == 0).sum())
+        k_var += [v for r, v in zip(k_row, k_var) if r == 0]
+        k_val += [v for r, v in zip(k_row, k_val) if r == 0]
+        n_rows += 1
+    N = rng.uniform(0, 500, n_rows)
+    N[rng.random(n_rows) < 0.1] = 0.0
+    cell = np.minimum(np.arange(n_rows), max(n_rows - 2, 0))
+    return qp.Problem(a=a, t=t, lo=np.zeros(n), hi=hi, k_row=np.array(k_row, np.int64),
+                      k_var=np.array(k_var, np.int64), k_val=np.array(k_val), N=N, cell=cell.astype(np.int64),
+                      has_lo=np.ones(n_rows, bool), has_hi=np.ones(n_rows, bool))
+
+
+def _full_objective(p: qp.Problem, s: qp.Solution) -> float:
+    return float((p.a * (s.rho - p.t) ** 2).sum() + p.penalty * s.alpha.sum())
+
+
+def test_batched_solver_matches_one_at_a_time():
+    rng = np.random.default_rng(7)
+    problems = [_random_problem(rng, int(rng.integers(1, 8)), int(rng.integers(1, 5))) for _ in range(60)]
+    one = [qp.solve(p) for p in problems]
+    many = qp.solve_many(problems)
+    for p, a, b in zip(problems, one, many):
+        assert b.converged
+        assert np.all(b.rho >= p.lo - 1e-9) and np.all(b.rho <= p.hi + 1e-9)
+        fa, fb = _full_objective(p, a), _full_objective(p, b)
+        assert abs(fa - fb) <= 1e-6 * max(1.0, abs(fa))

@@ -131,6 +131,23 @@ def blend_targets(targets: DataFrame) -> DataFrame:
     return agg.select("street_object_id", "modality", "timestamp", "a", "q", est.alias("estimate"))
 
 
+def blend_wide(targets: DataFrame) -> DataFrame:
+    """`pivot_densities(blend_targets(targets))` in one aggregation.
+
+    Per street and time, each modality's length-squared weighted target is a
+    pair of conditional sums, so the allocation rows are shuffled once instead
+    of once for the blend and again for the pivot.
+    """
+    l2 = F.col("length") * F.col("length")
+    cols = []
+    for m in MODALITIES:
+        is_m = F.col("modality") == m
+        a = F.sum(F.when(is_m, l2))
+        b = F.sum(F.when(is_m, l2 * F.col("target")))
+        cols.append(F.when(a != 0, F.try_divide(b, a)).alias(m))
+    return targets.groupBy("street_object_id", "timestamp").agg(*cols)
+
+
 def pivot_densities(long: DataFrame, value: str = "estimate") -> DataFrame:
     """Long densities to one row per street and time with a column per modality."""
     return (long.groupBy("street_object_id", "timestamp")

@@ -195,3 +195,12 @@ def test_batched_solver_matches_one_at_a_time():
         assert np.all(b.rho >= p.lo - 1e-9) and np.all(b.rho <= p.hi + 1e-9)
         fa, fb = _full_objective(p, a), _full_objective(p, b)
         assert abs(fa - fb) <= 1e-6 * max(1.0, abs(fa))
+
+
+def test_wide_blend_equals_pivot_of_blend(spark, small_dir):
+    from conftest import assert_same_rows
+    from streetpulse.plans.allocation import allocate_counts
+    targets = allocate_counts(spark, small_dir)
+    one = A.blend_wide(targets).toPandas()
+    two = A.pivot_densities(A.blend_targets(targets)).toPandas()
+    assert_same_rows(one, two, rtol=0.0, atol=0.0)

@@ -321,6 +321,12 @@ def line_pieces(lines: DataFrame, polygons: DataFrame, size: float = DEFAULT_TIL
     midpoint lies in a polygon within `tol`; `mid_inside` is false when it lies
     on the polygon's boundary only.
     """
+    return _pieces_and_counts(lines, polygons, size, tol, id_col)[0]
+
+
+def _pieces_and_counts(lines: DataFrame, polygons: DataFrame, size: float, tol: float,
+                       id_col: str) -> tuple[DataFrame, DataFrame]:
+    """`line_pieces`, and the number of pieces each line with a candidate polygon is cut into."""
     lines = _line_columns(lines)
     pairs = tile_pairs(lines, polygons, size, margin=tol) \
         .withColumn("_ce", G.all_edges(F.col("c_parts")))
@@ -337,9 +343,12 @@ def line_pieces(lines: DataFrame, polygons: DataFrame, size: float = DEFAULT_TIL
     tested = tested.withColumn("_m", _point_at("_le", (F.col("_p.f") + F.col("_p.t")) / 2, "_ltot"))
     tested = tested.withColumn("_in", G.point_in_polygon(F.col("_m.x"), F.col("_m.y"), F.col("c_parts"))) \
         .withColumn("_near", G.distance_to_boundary(F.col("_m.x"), F.col("_m.y"), F.col("c_parts")))
-    return (tested.where(F.col("_in") | (F.col("_near") <= tol))
+    kept = (tested.where(F.col("_in") | (F.col("_near") <= tol))
             .select(id_col, *CELL, F.col("_p.f").alias("from_frac"), F.col("_p.t").alias("to_frac"),
                     (F.col("_in") & (F.col("_near") > 0)).alias("mid_inside")))
+    gaps = F.zip_with(F.slice("_cuts", 1, n - 1), F.slice("_cuts", 2, n - 1), lambda a, b: b - a)
+    counts = cuts.select(id_col, F.size(F.filter(gaps, lambda g: g > 1e-12)).alias("_pieces"))
+    return kept, counts
 
 
 def cut_streets(register: DataFrame, shapes: DataFrame, size: float = DEFAULT_TILE,
@@ -381,8 +390,9 @@ def filter_by_coverage(counts: DataFrame, zone_wkt: str, anchor: str = "area",
     lines = others.where(F.col("c_kind") != "point").select(
         F.concat_ws("\u0001", *CELL).alias("_cell"), outline.alias("l_parts")) \
         .withColumn("_box", G.bbox(F.col("l_parts")))
-    pieces = line_pieces(lines, anchor_polys, size, tol=0.0, id_col="_cell")
-    all_pieces = _all_piece_count(lines, anchor_polys, size)
+    pieces, counted = _pieces_and_counts(lines, anchor_polys, size, 0.0, "_cell")
+    all_pieces = counted.unionByName(
+        lines.select("_cell").join(counted, "_cell", "left_anti").withColumn("_pieces", F.lit(1)))
     covered = pieces.groupBy("_cell", "from_frac").agg(F.max(F.col("mid_inside").cast("int")).alias("_in")) \
         .groupBy("_cell").agg(F.count(F.lit(1)).alias("_covered"), F.max("_in").alias("_interior"))
     line_kept = covered.join(all_pieces, "_cell", "inner") \
@@ -401,20 +411,6 @@ def filter_by_coverage(counts: DataFrame, zone_wkt: str, anchor: str = "area",
     return counts.join(kept, CELL, "left_semi")
 
 
-def _all_piece_count(lines: DataFrame, polys: DataFrame, size: float) -> DataFrame:
-    """Number of pieces each line is cut into by the polygons' borders."""
-    pairs = tile_pairs(_line_columns(lines), polys, size).withColumn("_ce", G.all_edges(F.col("c_parts")))
-    fr = pairs.withColumn("_fr", _crossing_fractions("_le", "_ce", "_ltot")) \
-        .groupBy("_cell").agg(F.flatten(F.collect_list("_fr")).alias("_cuts"))
-    fr = fr.withColumn("_cuts", F.array_sort(F.array_distinct(F.filter(
-        F.concat(F.array(F.lit(0.0), F.lit(1.0)), F.col("_cuts")), lambda v: (v >= 0) & (v <= 1)))))
-    n = F.size("_cuts")
-    gaps = F.zip_with(F.slice("_cuts", 1, n - 1), F.slice("_cuts", 2, n - 1), lambda a, b: b - a)
-    counted = fr.select("_cell", F.size(F.filter(gaps, lambda g: g > 1e-12)).alias("_pieces"))
-    no_pairs = lines.select("_cell").join(counted, "_cell", "left_anti").withColumn("_pieces", F.lit(1))
-    return counted.unionByName(no_pairs)
-
-
 # ---------------------------------------------------------------- line ends
 
 def find_intersections(register: DataFrame, tol: float = 1e-5) -> DataFrame:

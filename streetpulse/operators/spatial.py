@@ -330,7 +330,10 @@ def _pieces_and_counts(lines: DataFrame, polygons: DataFrame, size: float, tol:
     lines = _line_columns(lines)
     pairs = tile_pairs(lines, polygons, size, margin=tol) \
         .withColumn("_ce", G.all_edges(F.col("c_parts")))
-    pairs = pairs.withColumn("_fr", _crossing_fractions("_le", "_ce", "_ltot")).drop("_ce")
+    # The candidate pairs feed both the cut lists and the piece tests; they grow
+    # with the network, not with the counts, and are computed once.
+    pairs = pairs.withColumn("_fr", _crossing_fractions("_le", "_ce", "_ltot")).drop("_ce") \
+        .checkpoint(eager=True)
     cuts = pairs.groupBy(id_col).agg(F.flatten(F.collect_list("_fr")).alias("_cuts"))
     cuts = cuts.withColumn("_cuts", F.array_sort(F.array_distinct(F.filter(F.concat(
         F.array(F.lit(0.0), F.lit(1.0)), F.col("_cuts")), lambda v: (v >= 0) & (v <= 1)))))
@@ -374,11 +377,14 @@ def filter_by_coverage(counts: DataFrame, zone_wkt: str, anchor: str = "area",
     union of those anchor cells (not only on its boundary)."""
     shapes = distinct_cell_shapes(counts)
     rkind, rparts = G.parse_wkt_python(zone_wkt)
+    # One row per cell, bounded by the network, not by the counts; it is used by
+    # several branches below, so it is computed once and its lineage cut.
     parsed = shapes.withColumn("_g", G.parse_wkt(F.col("shape"))) \
         .withColumn("c_kind", F.col("_g.kind")).withColumn("c_parts", F.col("_g.parts")).drop("_g") \
         .where(F.col("c_parts").isNotNull())
     hit = G.shapes_intersect(F.col("c_kind"), F.col("c_parts"), F.lit(rkind), G.parts_literal(rparts))
-    anchors = parsed.where((F.col("data_source") == anchor) & hit)
+    parsed = parsed.withColumn("_hit", hit).drop("shape").checkpoint(eager=True)
+    anchors = parsed.where((F.col("data_source") == anchor) & F.col("_hit"))
     others = parsed.where(F.col("data_source") != anchor)
     anchor_polys = anchors.where(F.col("c_kind") == "polygon").select(*CELL, "c_parts") \
         .withColumn("_box", G.bbox(F.col("c_parts")))

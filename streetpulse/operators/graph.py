@@ -38,6 +38,11 @@ def _small_star(e: DataFrame) -> DataFrame:
     return spokes.unionByName(centre).where(F.col("hi") != F.col("lo")).distinct()
 
 
+def _fingerprint(e: DataFrame) -> tuple:
+    """Number of edges and two order-free hashes of them; equal for equal edge lists."""
+    return tuple(e.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo")), F.bit_xor(F.xxhash64("lo", "hi"))).first())
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """(node, label) where label is the smallest node id of the node's component.
 
@@ -46,12 +51,15 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     edge are returned.
     """
     e = _undirected(edges).checkpoint(eager=True)
+    before = _fingerprint(e)
     for _ in range(MAX_ROUNDS):
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        if not before[0]:
+            break
+        e = _small_star(_large_star(e)).checkpoint(eager=True)
+        after = _fingerprint(e)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError("connected components did not converge")
     labels = e.select(F.col("hi").alias("node"), F.col("lo").alias("label")) \

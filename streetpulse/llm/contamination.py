@@ -19,13 +19,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetpulse.llm.buckets import sent_if_small
 from streetpulse.session import shared_dir
 
 SHINGLE_WORDS = 5
 SIMILAR = 0.75
 RADIUS, BLOCK_BITS = 20, 3
-#: Rows up to which a table of hashes and positions is sent to all executors (some 50 MB); a larger one is shuffled.
-BROADCAST_ROWS = 1_000_000
 
 
 def _words(df: DataFrame) -> DataFrame:
@@ -62,12 +61,6 @@ def _similarity(a: Column, b: Column) -> Column:
     return both / (F.size(a) + F.size(b) - both)
 
 
-def _sent_if_small(df: DataFrame) -> DataFrame:
-    """Checkpointed, and marked for broadcast if it has at most BROADCAST_ROWS rows."""
-    df = df.checkpoint(eager=True)
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs of a document and an item it holds: doc_id, item_id, start_word, n_words, similarity.
 
@@ -78,19 +71,19 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     items = _shingles(_words(items.where("item_id is not null").select("item_id", "text").distinct())) \
         .checkpoint(eager=True).where("shingles is not null")
-    places = _sent_if_small(items.select("n_words", F.posexplode_outer("shingles").alias("place", "shingle")).distinct())
+    places = sent_if_small(items.select("n_words", F.posexplode_outer("shingles").alias("place", "shingle")).distinct())
     found = _shingles(_words(docs)).select("doc_id", F.col("n_words").alias("doc_words"),
                                            F.posexplode_outer("shingles").alias("at", "shingle"))
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.col("doc_words") - F.col("n_words")))
     windows = found.join(places, "shingle").select("doc_id", start.alias("start_word"), "n_words").distinct()
-    by_doc = _sent_if_small(windows.groupBy("doc_id").agg(
+    by_doc = sent_if_small(windows.groupBy("doc_id").agg(
         F.collect_list(F.struct("start_word", F.col("n_words").alias("size"))).alias("windows")))
     windows = _shingles(_words(docs.join(by_doc, "doc_id"))) \
         .select("doc_id", "shingles", F.explode_outer("windows").alias("w")) \
         .select("doc_id", "w.*", F.slice("shingles", F.col("w.start_word") + 1, F.col("w.size") - SHINGLE_WORDS + 1).alias("a")) \
         .withColumn("print_a", _fingerprint(F.col("a"))) \
         .withColumn("block", F.explode_outer(_blocks(F.col("print_a"))))
-    prints = _sent_if_small(items.select("item_id", F.col("n_words").alias("size"), F.col("shingles").alias("b"))
+    prints = sent_if_small(items.select("item_id", F.col("n_words").alias("size"), F.col("shingles").alias("b"))
                             .withColumn("print_b", _fingerprint(F.col("b")))
                             .withColumn("block", F.explode_outer(_blocks(F.col("print_b")))))
     near = windows.join(prints, ["size", "block"]) \

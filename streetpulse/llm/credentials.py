@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streetpulse.llm.buckets import sent_if_small
 from streetpulse.session import shared_dir
 
 SCOPE = 200
@@ -118,7 +119,7 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     masked = F.concat(F.array_join(F.transform("_spans", lambda s, i: F.concat(
         F.substring("text", (after(i) + 1).cast("int"), (s["start"] - after(i)).cast("int")), F.lit("["), s["kind"], F.lit("]"))), ""),
         F.substring("text", (F.element_at("_spans", -1)["end"] + 1).cast("int"), F.length("text")))
-    out = docs.join(spans, "doc_id", "left").withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked))
+    out = docs.join(sent_if_small(spans), "doc_id", "left").withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text")))
     return out.select(*docs.columns)

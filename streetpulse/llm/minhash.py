@@ -5,9 +5,8 @@ more. Documents with equal sets are one class, so exact copies cost one row howe
 
 - Every class gets 240 MinHash values, one byte of each is kept, and 40 bands of six values are its
   bucket keys. A pair at the threshold meets in some band with probability 0.9996.
-- In each bucket, members are compared with a few hubs, not with each other. Members that a verified
-  link already joins with the rest of their bucket need no further comparison; buckets whose members
-  are still apart get eight times as many hubs in the next pass, until every open pair is compared.
+- In each bucket, members are compared with a few hubs, and further only while verified links have not
+  joined them into one group (see buckets.py).
 - A candidate pair is compared 24 signature bytes at a time and dropped as soon as the posterior
   probability of a similarity of 0.75 or more falls below `miss_probability`.
 - Surviving pairs are verified on their full shingle sets.
@@ -23,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetpulse.llm.buckets import linked_groups, sent_if_small, shared_buckets
 from streetpulse.llm.words import mix, shingle_hashes, text_slices, word_hashes
-from streetpulse.operators.graph import connected_components
 from streetpulse.session import shared_dir
 
 BANDS, ROWS = 40, 6
@@ -33,7 +32,6 @@ STEP = 24
 #: Shares of two sets, in hundredths, from which they are linked.
 SIMILAR = 75
 MISS_PROBABILITY = 0.0005
-HUB_GROWTH = 8
 
 _MULTIPLIERS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _BAND_PLACES = mix(np.arange(1001, 1001 + HASHES, dtype=np.uint64)).reshape(BANDS, ROWS) | np.uint64(1)
@@ -135,7 +133,7 @@ def _links(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, miss_probab
     candidates = pairs.join(one, "a").join(two, "b").where(close).select("a", "b", "sig_a", "sig_b") \
         .mapInArrow(partial(_plausible, miss_probability=miss_probability), "a long, b long") \
         .checkpoint(eager=True)
-    ids = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = sent_if_small(candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     sets = docs.join(ids, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary")
     return candidates.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a") \
         .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b") \
@@ -153,33 +151,11 @@ def near_duplicates(docs: DataFrame, miss_probability: float = MISS_PROBABILITY)
     signatures = docs.mapInArrow(
         _signatures, "doc_id long, n_shingles long, set_key binary, bands array<long>, signature binary") \
         .checkpoint(eager=True)
-    classes = signatures.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("rep"))
-    heads = signatures.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-    buckets = heads.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = buckets.join(shared, "bucket").select("bucket", "doc_id", F.col("doc_id").alias("label")) \
-        .checkpoint(eager=True)
-    edges, hubs = None, 1
-    while not members.isEmpty():
-        slot = F.pmod(F.xxhash64("doc_id", F.lit(hubs)), F.lit(hubs))
-        chosen = members.groupBy("bucket", slot.alias("slot")).agg(F.min_by(F.struct("doc_id", "label"), "doc_id").alias("h")) \
-            .select("bucket", F.col("h.doc_id").alias("hub"), F.col("h.label").alias("hub_label"))
-        pairs = members.join(chosen, "bucket").where("label != hub_label") \
-            .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
-        found = _links(pairs, signatures, docs, miss_probability).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        edges = (found if edges is None else edges.unionByName(found)).checkpoint(eager=True)
-        labels = connected_components(edges).withColumnRenamed("node", "doc_id").withColumnRenamed("label", "new")
-        # A hub has met its whole bucket; what is left matters only where the rest is still apart.
-        rest = members.join(chosen.select("bucket", F.col("hub").alias("doc_id")), ["bucket", "doc_id"], "left_anti") \
-            .join(labels, "doc_id", "left").select("bucket", "doc_id", F.coalesce("new", "doc_id").alias("label"))
-        apart = rest.groupBy("bucket").agg(F.min("label").alias("lo"), F.max("label").alias("hi")) \
-            .where("lo != hi").select("bucket")
-        members = rest.join(apart, "bucket", "left_semi").checkpoint(eager=True)
-        hubs *= HUB_GROWTH
-    component = classes.withColumn("component_id", F.col("rep"))
-    if edges is not None:
-        component = classes.join(labels.withColumnRenamed("doc_id", "rep"), "rep", "left") \
-            .withColumn("component_id", F.coalesce("new", "rep"))
+    classes = signatures.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("id"))
+    heads = signatures.withColumnRenamed("doc_id", "id").join(classes.select("id"), "id", "left_semi")
+    labels = linked_groups(shared_buckets(heads), partial(_links, signatures=signatures, docs=docs,
+                                                          miss_probability=miss_probability))
+    component = classes.join(labels, "id", "left").withColumn("component_id", F.coalesce("label", "id"))
     return signatures.select("doc_id", "n_shingles", "set_key") \
         .join(component.select("set_key", "component_id"), "set_key", "left") \
         .withColumn("component_id", F.coalesce("component_id", "doc_id")) \

@@ -22,8 +22,8 @@ _BASE = _U(0x9E3779B97F4A7C15)
 _INVERSE = _U(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[32, 9, 10, 11, 12, 13]] = True
 _VALUES = (np.arange(1, 257, dtype=_U) * _U(0xD6E8FEB86659FD93)) ^ _U(0xA0761D6478BD642F)
 _PLACES = np.array([pow(0xC2B2AE3D27D4EB4F, k + 1, 1 << 64) for k in range(SHINGLE_WORDS)], dtype=_U)
 _powers: dict[str, np.ndarray] = {}
@@ -102,7 +102,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words with A-Z in lower case, and the index of each text's first word."""
     folded = _LOWER[data]
-    starts, ends = runs(~_SPACE[folded], bounds)
+    starts, ends = runs(~SPACE[folded], bounds)
     return span_hashes(folded, starts, ends), np.searchsorted(starts, bounds)
 
 

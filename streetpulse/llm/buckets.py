@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,9 @@ from streetpulse.operators.graph import connected_components
 #: Rows up to which a table of ids, hashes and positions is sent to all executors (some 50 MB); a larger one is
 #: joined by shuffling both sides.
 BROADCAST_ROWS = 1_000_000
-HUB_GROWTH = 8
+#: Shares of two sets, in hundredths, from which they are linked.
+SIMILAR = 75
+SMALL, TILE = 8, 1_024
 
 
 def sent_if_small(df: DataFrame) -> DataFrame:
@@ -30,30 +34,72 @@ def shared_buckets(rows: DataFrame) -> DataFrame:
     return members.join(sent_if_small(several), "bucket").distinct()
 
 
-def linked_groups(members: DataFrame, links: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _reached(table: pa.Table) -> pa.Table:
+    """Links that join groups of one tile pair: every two members of different groups are compared, or joined already."""
+    ids, slot = table.column("id").to_numpy(), table.column("slot").to_numpy()
+    across = table.column("i")[0].as_py() != table.column("j")[0].as_py()
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")]
+    sizes = np.array([len(x) for x in sets])
+    distinct, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    ends = np.cumsum(sizes)
+    group = np.unique(table.column("label").to_numpy(), return_inverse=True)[1]
+    open_, edges = np.ones(len(ids), dtype=bool), []
+    # Small groups first, so that the members of a large one have little left to compare.
+    for x in np.argsort(np.bincount(group)[group], kind="stable"):
+        open_[x] = False
+        others = open_ & (group != group[x])
+        if across:
+            others &= slot != slot[x]
+        if not others.any():
+            continue
+        mark = np.zeros(len(distinct), dtype=bool)
+        mark[flat[ends[x] - sizes[x]:ends[x]]] = True
+        both = np.add.reduceat(mark[flat].astype(np.int64), ends - sizes)
+        for y in np.flatnonzero(others & (100 * both >= SIMILAR * (sizes + sizes[x] - both))):
+            if group[y] != group[x]:
+                edges.append((min(ids[x], ids[y]), max(ids[x], ids[y])))
+                group[group == group[y]] = group[x]
+    return pa.table({"src": pa.array([a for a, _ in edges], pa.int64()), "dst": pa.array([b for _, b in edges], pa.int64())})
+
+
+def linked_groups(members: DataFrame, links: Callable[[DataFrame], DataFrame],
+                  sets: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(id, label) of all ids with a link; label is the smallest id that links lead to.
 
-    `members` has bucket and id. `links` takes distinct pairs (a, b) and returns the linked ones. Members of a bucket
-    are compared with a few hubs of it. A hub is then done; the rest of its bucket matters only if links have not
-    joined it into one group yet. Such buckets get eight times as many hubs in the next pass, until none is left, so
-    that every pair of one bucket is either compared or in one group.
+    `members` has bucket and id. `links` takes distinct pairs (a, b) and returns the linked ones; `sets` takes ids and
+    returns each one's sorted distinct hashes as bytes (id, shingles). First, every id is compared with one other: the
+    smallest that any of its buckets holds. Then only buckets that these links have not joined into one group matter:
+
+    - one of up to SMALL members gives its pairs of different groups, at most 3.5 for each member
+    - a larger one is cut into tiles of some TILE members; each pair of tiles is compared within a task, which returns
+      just the links that join groups, so that neither a task nor the number of rows grows with the square of a bucket
+
+    So every pair of a bucket is compared or in one group.
     """
-    members = members.select("bucket", "id", F.col("id").alias("label")).checkpoint(eager=True)
-    spark = members.sparkSession
-    edges, hubs = None, 1
-    labels = spark.createDataFrame([], "id long, label long")
-    while not members.isEmpty():
-        slot = F.pmod(F.xxhash64("id", F.lit(hubs)), F.lit(hubs))
-        chosen = members.groupBy("bucket", slot.alias("slot")).agg(F.min("id").alias("hub"), F.min_by("label", "id").alias("hub_label"))
-        pairs = members.join(chosen, "bucket").where("label != hub_label") \
-            .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-        found = links(pairs).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        edges = (found if edges is None else edges.unionByName(found)).checkpoint(eager=True)
-        labels = connected_components(edges).withColumnRenamed("node", "id")
-        rest = members.drop("label").join(chosen.select("bucket", F.col("hub").alias("id")), ["bucket", "id"], "left_anti") \
-            .join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-        apart = rest.groupBy("bucket").agg(F.min("label").alias("lo"), F.max("label").alias("hi")) \
-            .where("lo != hi").select("bucket")
-        members = rest.join(apart, "bucket", "left_semi").select("bucket", "id", "label").checkpoint(eager=True)
-        hubs *= HUB_GROWTH
-    return labels
+    members = members.select("bucket", "id").checkpoint(eager=True)
+    smallest = members.groupBy("bucket").agg(F.min("id").alias("hub"))
+    edge = lambda pairs: links(pairs).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    edges = edge(members.join(smallest, "bucket").groupBy("id").agg(F.min("hub").alias("a")).where("id != a")
+                 .select("a", F.col("id").alias("b"))).checkpoint(eager=True)
+    labels = connected_components(edges).withColumnRenamed("node", "id")
+    members = members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    apart = members.groupBy("bucket").agg(F.min("label").alias("lo"), F.max("label").alias("hi"), F.count("*").alias("n")) \
+        .where("lo != hi").select("bucket", "n")
+    members = members.join(apart, "bucket").select("bucket", "n", "id", "label").checkpoint(eager=True)
+
+    small = members.where(F.col("n") <= SMALL)
+    one, two = (small.select("bucket", F.col("id").alias(x), F.col("label").alias(f"label_{x}")) for x in "ab")
+    pairs = one.join(two, "bucket").where("a < b and label_a != label_b").select("a", "b").distinct()
+
+    large = members.where(F.col("n") > SMALL)
+    slots = F.ceil(F.col("n") / TILE)
+    large = large.withColumn("slot", F.pmod(F.xxhash64("id"), slots)) \
+        .withColumn("other", F.explode_outer(F.sequence(F.lit(0), slots - 1))) \
+        .select("bucket", F.least("slot", "other").alias("i"), F.greatest("slot", "other").alias("j"), "slot", "id", "label")
+
+    def reached(table: pa.Table) -> pa.Table:
+        return _reached(table)
+
+    joined = large.join(sets(large.select("id").distinct()), "id") \
+        .groupBy("bucket", "i", "j").applyInArrow(reached, "src long, dst long")
+    return connected_components(edges.unionByName(edge(pairs)).unionByName(joined)).withColumnRenamed("node", "id")

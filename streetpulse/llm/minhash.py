@@ -5,8 +5,8 @@ more. Documents with equal sets are one class, so exact copies cost one row howe
 
 - Every class gets 240 MinHash values, one byte of each is kept, and 40 bands of six values are its
   bucket keys. A pair at the threshold meets in some band with probability 0.9996.
-- In each bucket, members are compared with a few hubs, and further only while verified links have not
-  joined them into one group (see buckets.py).
+- Every document is compared with one other of its buckets, and further only where verified links have not
+  joined a bucket into one group (see buckets.py).
 - A candidate pair is compared 24 signature bytes at a time and dropped as soon as the posterior
   probability of a similarity of 0.75 or more falls below `miss_probability`.
 - Surviving pairs are verified on their full shingle sets.
@@ -22,15 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetpulse.llm.buckets import linked_groups, sent_if_small, shared_buckets
+from streetpulse.llm.buckets import SIMILAR, linked_groups, sent_if_small, shared_buckets
 from streetpulse.llm.words import mix, shingle_hashes, text_slices, word_hashes
 from streetpulse.session import shared_dir
 
 BANDS, ROWS = 40, 6
 HASHES = BANDS * ROWS
 STEP = 24
-#: Shares of two sets, in hundredths, from which they are linked.
-SIMILAR = 75
 MISS_PROBABILITY = 0.0005
 
 _MULTIPLIERS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
@@ -74,7 +72,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, data, bounds in text_slices(batches):
         words, first = word_hashes(data, bounds)
         sets = [shingle_hashes(words[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])]
-        yield pa.record_batch([rows.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
+        yield pa.record_batch([rows.column("doc_id"), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
 
 @lru_cache(maxsize=8)
@@ -124,6 +122,12 @@ def _verified(batches: Iterator[pa.RecordBatch], similar: int) -> Iterator[pa.Re
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def shingle_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """id and shingles (sorted hashes as bytes) of the documents with these ids."""
+    return docs.join(sent_if_small(ids.withColumnRenamed("id", "doc_id")), "doc_id", "left_semi") \
+        .mapInArrow(_sets, "id long, shingles binary")
+
+
 def _links(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, miss_probability: float) -> DataFrame:
     """The pairs (a, b) that are near duplicates."""
     sig = signatures.select("doc_id", "signature", "n_shingles")
@@ -133,10 +137,9 @@ def _links(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, miss_probab
     candidates = pairs.join(one, "a").join(two, "b").where(close).select("a", "b", "sig_a", "sig_b") \
         .mapInArrow(partial(_plausible, miss_probability=miss_probability), "a long, b long") \
         .checkpoint(eager=True)
-    ids = sent_if_small(candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    sets = docs.join(ids, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary")
-    return candidates.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a") \
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b") \
+    sets = shingle_sets(candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct(), docs)
+    return candidates.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a") \
+        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b") \
         .mapInArrow(partial(_verified, similar=SIMILAR), "a long, b long")
 
 
@@ -154,7 +157,8 @@ def near_duplicates(docs: DataFrame, miss_probability: float = MISS_PROBABILITY)
     classes = signatures.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("id"))
     heads = signatures.withColumnRenamed("doc_id", "id").join(classes.select("id"), "id", "left_semi")
     labels = linked_groups(shared_buckets(heads), partial(_links, signatures=signatures, docs=docs,
-                                                          miss_probability=miss_probability))
+                                                          miss_probability=miss_probability),
+                           partial(shingle_sets, docs=docs))
     component = classes.join(labels, "id", "left").withColumn("component_id", F.coalesce("label", "id"))
     return signatures.select("doc_id", "n_shingles", "set_key") \
         .join(component.select("set_key", "component_id"), "set_key", "left") \

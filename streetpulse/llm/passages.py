@@ -15,13 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetpulse.llm.buckets import linked_groups, sent_if_small, shared_buckets
+from streetpulse.llm.buckets import SIMILAR, linked_groups, sent_if_small, shared_buckets
 from streetpulse.llm.words import mix, shingle_hashes, text_slices, word_hashes
 from streetpulse.session import shared_dir
 
 LEAST_WORDS = 25
 BANDS, ROWS = 20, 5
-SIMILAR = 75
 
 _MULTIPLIERS = mix(np.arange(5001, 5001 + BANDS * ROWS, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _PLACES = mix(np.arange(7001, 7001 + BANDS * ROWS, dtype=np.uint64)).reshape(BANDS, ROWS) | np.uint64(1)
@@ -86,18 +85,20 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     passages = docs.mapInArrow(_passages, "doc_id long, line long, start long, n_words long, id long, bands array<long>") \
         .checkpoint(eager=True)
 
+    def sets_of(ids: DataFrame) -> DataFrame:
+        ids = sent_if_small(ids)
+        # One document for each set that is needed.
+        heads = passages.join(ids, "id", "left_semi").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
+        return docs.join(sent_if_small(heads.select("doc_id").distinct()), "doc_id", "left_semi") \
+            .mapInArrow(_sets, "id long, shingles binary").join(ids, "id", "left_semi").dropDuplicates(["id"])
+
     def links(pairs: DataFrame) -> DataFrame:
         pairs = pairs.checkpoint(eager=True)
-        ids = sent_if_small(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-        # One document for each set that is needed.
-        heads = sent_if_small(passages.join(ids, "id", "left_semi").groupBy("id").agg(F.min("doc_id").alias("doc_id")))
-        sets = docs.join(sent_if_small(heads.select("doc_id").distinct()), "doc_id", "left_semi") \
-            .mapInArrow(_sets, "id long, shingles binary").join(ids, "id", "left_semi").dropDuplicates(["id"]) \
-            .checkpoint(eager=True)
+        sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()).checkpoint(eager=True)
         of = lambda x: sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}"))
         return pairs.join(of("a"), "a").join(of("b"), "b").mapInArrow(_verified, "a long, b long")
 
-    labels = linked_groups(shared_buckets(passages), links)
+    labels = linked_groups(shared_buckets(passages), links, sets_of)
     sets = passages.groupBy("id").agg(F.min(F.struct("doc_id", "line")).alias("head"), F.max("doc_id").alias("last")) \
         .join(labels, "id", "left").withColumn("group", F.coalesce("label", "id"))
     groups = sets.groupBy("group").agg(F.min("head").alias("head"), F.max("last").alias("last")) \

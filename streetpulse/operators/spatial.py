@@ -266,18 +266,13 @@ def match_share(matched: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- lines against cells
 
-def _line_of(parts: Column) -> Column:
-    return F.element_at(F.element_at(parts, 1), 1)
-
-
-def _cum_edges(line: Column) -> Column:
-    """Edges of a line with their planar length and the length before them."""
-    es = G.edges(line)
-    lens = F.transform(es, lambda e: G.planar(e.a, e.b))
-    return F.transform(es, lambda e, i: F.struct(
-        e.a.alias("a"), e.b.alias("b"), F.element_at(lens, i + 1).alias("len"),
-        F.aggregate(F.slice(F.concat(F.array(F.lit(0.0)), lens), 1, i + 1), F.lit(0.0),
-                    lambda acc, v: acc + v).alias("cum")))
+def _cum_edges(parts: Column) -> Column:
+    """Edges of all parts of a line with their planar length and the length before them."""
+    es = F.transform(G.all_edges(parts), lambda e: F.struct(e.a.alias("a"), e.b.alias("b"), G.planar(e.a, e.b).alias("len")))
+    start = F.struct(F.lit(0.0).alias("sum"), F.array().cast("array<double>").alias("before"))
+    before = F.aggregate(es, start, lambda acc, e: F.struct(
+        (acc["sum"] + e.len).alias("sum"), F.concat(acc.before, F.array(acc["sum"])).alias("before")), lambda acc: acc.before)
+    return F.zip_with(es, before, lambda e, cum: F.struct(e.a.alias("a"), e.b.alias("b"), e.len.alias("len"), cum.alias("cum")))
 
 
 def _crossing_fractions(edges_col: str, ring_edges_col: str, total_col: str) -> Column:
@@ -307,9 +302,12 @@ def _point_at(edges_col: str, frac: Column, total_col: str) -> Column:
 
 
 def _line_columns(df: DataFrame, parts_col: str = "l_parts") -> DataFrame:
-    """Add the line's edges with lengths (`_le`) and its planar length (`_lt`)."""
-    return df.withColumn("_le", _cum_edges(_line_of(F.col(parts_col)))) \
-        .withColumn("_ltot", F.aggregate(F.col("_le"), F.lit(0.0), lambda acc, e: acc + e.len))
+    """Add the line's edges with lengths (`_le`), its planar length (`_ltot`) and the fractions of it at which
+    a part begins that does not go on where the one before ended (`_gaps`)."""
+    gap = F.transform(F.col("_le"), lambda e, i: F.when((i > 0) & (F.get("_le", i - 1)["b"] != e.a), e.cum / F.col("_ltot")))
+    return df.withColumn("_le", _cum_edges(F.col(parts_col))) \
+        .withColumn("_ltot", F.aggregate(F.col("_le"), F.lit(0.0), lambda acc, e: acc + e.len)) \
+        .withColumn("_gaps", F.filter(gap, lambda v: v.isNotNull()))
 
 
 def line_pieces(lines: DataFrame, polygons: DataFrame, size: float = DEFAULT_TILE,
@@ -332,7 +330,7 @@ def _pieces_and_counts(lines: DataFrame, polygons: DataFrame, size: float, tol:
         .withColumn("_ce", G.all_edges(F.col("c_parts")))
     # The candidate pairs feed both the cut lists and the piece tests; they grow
     # with the network, not with the counts, and are computed once.
-    pairs = pairs.withColumn("_fr", _crossing_fractions("_le", "_ce", "_ltot")).drop("_ce") \
+    pairs = pairs.withColumn("_fr", F.concat(_crossing_fractions("_le", "_ce", "_ltot"), "_gaps")).drop("_ce", "_gaps") \
         .checkpoint(eager=True)
     cuts = pairs.groupBy(id_col).agg(F.flatten(F.collect_list("_fr")).alias("_cuts"))
     cuts = cuts.withColumn("_cuts", F.array_sort(F.array_distinct(F.filter(F.concat(
@@ -391,7 +389,7 @@ def filter_by_coverage(counts: DataFrame, zone_wkt: str, anchor: str = "area",
     # Lines and polygon outlines of the other cells are cut by the anchor borders;
     # a cell is within the union when every piece lies in some anchor.
     outline = F.when(F.col("c_kind") == "polygon",
-                     F.array(F.array(F.element_at(F.element_at(F.col("c_parts"), 1), 1))))\
+                     F.transform(F.col("c_parts"), lambda p: F.array(F.element_at(p, 1)))) \
         .otherwise(F.col("c_parts"))
     lines = others.where(F.col("c_kind") != "point").select(
         F.concat_ws("\u0001", *CELL).alias("_cell"), outline.alias("l_parts")) \

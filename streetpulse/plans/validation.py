@@ -41,7 +41,7 @@ def validation_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores per run and modality; fails, naming them, if a scored street has no length."""
     hits = band_hit_rates(spark, tables_dir)
     streets = street_catalog(read_table(spark, tables_dir, "street_segments"))
-    missing = V.missing_street_lengths(hits, streets).limit(20).collect()
+    missing = V.missing_street_lengths(hits, streets).collect()
     if missing:
         ids = ", ".join(str(r["street_object_id"]) for r in missing)
         raise ValueError(f"scored streets without a length: {ids}")
@@ -61,12 +61,15 @@ def _register(spark, d):
 
 
 def nearby_streets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.nearby_streets(_survey(spark, tables_dir), _register(spark, tables_dir))
+    """Pairs of survey points and register streets within five metres."""
+    return S.nearby_streets(_survey(spark, tables_dir), _register(spark, tables_dir)) \
+        .select("Lat", "Long", "Streetname", "WS_OIDN", "distance")
 
 
 def name_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     reg = _register(spark, tables_dir)
-    return S.name_confidence(S.nearby_streets(_survey(spark, tables_dir), reg), reg)
+    return S.name_confidence(S.nearby_streets(_survey(spark, tables_dir), reg), reg) \
+        .select("Lat", "Long", "Streetname", "WS_OIDN", "score", "confident")
 
 
 def map_match(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ bigrams, c counts and p(word) = (c(word) + 0.1) / (N + 0.1 (V + 1)):
 The weight is the one of WEIGHTS that makes the training texts likeliest, each occurrence being left out of its
 own count.
 
-The automaton grows with the corpus and is never held as a whole. Texts are packed into blocks of some 8 MB. A
+The automaton grows with the corpus and is never held as a whole. Texts are packed into blocks of some 4 MB. A
 block asks for the counts of its own distinct words and bigrams, split by hash into requests; all requests of
 one hash range meet in one group, which adds them up and answers each block. A block then builds the part of
 the automaton that its texts can reach, and reads every text from left to right.
@@ -26,10 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetpulse.llm.words import mix, text_slices, word_hashes
+from streetpulse.llm.words import SLICE_BYTES, mix, text_slices, word_hashes
 from streetpulse.session import scratch_path
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 WEIGHTS = (0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.7)
 FOLDS = 10
 END, START = np.uint64(0x454E44), np.uint64(0x5354415254)
@@ -66,6 +66,18 @@ def _values(planes: bytes, dtype: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).reshape(-1).view(dtype)
 
 
+def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """word_hashes of a block, some whole texts at a time to save memory."""
+    words, counts, a = [], [], 0
+    while a < len(bounds) - 1:
+        b = max(a + 1, int(np.searchsorted(bounds, bounds[a] + SLICE_BYTES, "right")) - 1)
+        some, first = word_hashes(data[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a])
+        words.append(some)
+        counts.append(np.diff(first))
+        a = b
+    return np.concatenate(words), np.concatenate([[0], np.cumsum(np.concatenate(counts))])
+
+
 class Sequence:
     """The tokens of a block: every text's words and an end, and the distinct words and bigrams among them."""
 
@@ -73,7 +85,7 @@ class Sequence:
         self.docs = np.frombuffer(block["doc_ids"], "<i8")
         self.held_out = np.frombuffer(block["held_out"], bool)
         data = pa.decompress(block["texts"], decompressed_size=block["size"], codec="zstd") if block["size"] else b""
-        words, first = word_hashes(np.frombuffer(data, np.uint8), np.frombuffer(block["bounds"], np.int64))
+        words, first = _words(np.frombuffer(data, np.uint8), np.frombuffer(block["bounds"], np.int64))
         tokens = np.insert(words, first[1:], END)
         self.first = first + np.arange(len(first))
         states = np.empty_like(tokens)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetpulse.llm.buckets import SIMILAR, linked_groups, sent_if_small, shared_buckets
-from streetpulse.llm.words import mix, shingle_hashes, text_slices, word_hashes
+from streetpulse.llm.words import mix, run_shingles, text_slices, word_hashes
 from streetpulse.session import shared_dir
 
 LEAST_WORDS = 25
@@ -26,42 +26,39 @@ _MULTIPLIERS = mix(np.arange(5001, 5001 + BANDS * ROWS, dtype=np.uint64)).astype
 _PLACES = mix(np.arange(7001, 7001 + BANDS * ROWS, dtype=np.uint64)).reshape(BANDS, ROWS) | np.uint64(1)
 
 
-def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list]]:
-    """Per slice of texts: the document of each passage, and its line, place, words and shingles."""
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
+    """Per slice of texts: the document, line, place, words and id of each passage, and all shingles with their bounds."""
     for rows, data, bounds in text_slices(batches):
-        docs = rows.column("doc_id").to_numpy()
         # A line ends after its line feed, and where its text ends.
         cuts = np.unique(np.concatenate([bounds, np.flatnonzero(data == 10) + 1]))
         words, first = word_hashes(data, cuts)
         chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
         long = np.flatnonzero(np.diff(first) >= LEAST_WORDS)
+        if not len(long):
+            continue
         text = np.searchsorted(bounds, cuts[long], "right") - 1
-        line = long - np.searchsorted(cuts, bounds[text])
-        yield docs[text], [(int(line[k]), int(chars[cuts[i]] - chars[bounds[text[k]]]), int(first[i + 1] - first[i]),
-                            shingle_hashes(words[first[i]:first[i + 1]])) for k, i in enumerate(long)]
-
-
-def _key(shingles: np.ndarray) -> int:
-    return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], dtype=np.uint64)).view(np.int64)[0])
+        shingles, ends = run_shingles(words, first[long], first[long + 1])
+        # Equal sets have equal ids.
+        ids = mix(np.add.reduceat(mix(shingles), ends[:-1]) + np.diff(ends).astype(np.uint64)).view(np.int64)
+        yield [rows.column("doc_id").to_numpy()[text], long - np.searchsorted(cuts, bounds[text]),
+               chars[cuts[long]] - chars[bounds[text]], np.diff(first)[long], ids], shingles, ends
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs, lines in _lines(batches):
-        bands = []
-        for *_, s in lines:
-            low = ((s >> np.uint64(32)).astype(np.uint32)[:, None] * _MULTIPLIERS).min(axis=0)
-            sums = (low.reshape(BANDS, ROWS).astype(np.uint64) * _PLACES).sum(axis=1)
-            bands.append(mix(sums + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
-        number = lambda k: pa.array([x[k] for x in lines], pa.int64())
-        yield pa.record_batch([pa.array(docs, pa.int64()), number(0), number(1), number(2),
-                               pa.array([_key(x[3]) for x in lines], pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+    for columns, shingles, ends in _lines(batches):
+        high = (shingles >> np.uint64(32)).astype(np.uint32)
+        low = np.stack([np.minimum.reduceat(high * m, ends[:-1]) for m in _MULTIPLIERS], axis=1)
+        sums = (low.reshape(-1, BANDS, ROWS).astype(np.uint64) * _PLACES).sum(axis=2)
+        bands = mix(sums + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(bands) + 1) * BANDS, pa.int32()), pa.array(bands.ravel()))
+        yield pa.record_batch([*[pa.array(c, pa.int64()) for c in columns], lists],
                               names=["doc_id", "line", "start", "n_words", "id", "bands"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, lines in _lines(batches):
-        yield pa.record_batch([pa.array([_key(x[3]) for x in lines], pa.int64()),
-                               pa.array([x[3].tobytes() for x in lines], pa.binary())], names=["id", "shingles"])
+    for (*_, ids), shingles, ends in _lines(batches):
+        yield pa.record_batch([pa.array(ids, pa.int64()), pa.array([shingles[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])],
+                                                                   pa.binary())], names=["id", "shingles"])
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

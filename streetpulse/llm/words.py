@@ -116,3 +116,20 @@ def shingle_hashes(words: np.ndarray) -> np.ndarray:
     for j in range(k):
         h += words[j:j + n] * _PLACES[j]
     return np.unique(mix(h))
+
+
+def run_shingles(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`shingle_hashes` of many runs of five words or more: one run's after another, and the bounds of each."""
+    if not len(starts):
+        return np.zeros(0, _U), np.zeros(1, np.int64)
+    n = len(words) - SHINGLE_WORDS + 1
+    h = np.full(n, SHINGLE_WORDS, dtype=_U)
+    for j in range(SHINGLE_WORDS):
+        h += words[j:j + n] * _PLACES[j]
+    sizes = ends - starts - SHINGLE_WORDS + 1
+    run = np.repeat(np.arange(len(starts)), sizes)
+    h = mix(h[np.arange(len(run)) + (starts - np.cumsum(sizes) + sizes)[run]])
+    h = h[np.lexsort((h, run))]
+    new = np.ones(len(h), dtype=bool)
+    new[1:] = (h[1:] != h[:-1]) | (run[1:] != run[:-1])
+    return h[new], np.searchsorted(run[new], np.arange(len(starts) + 1))

@@ -127,9 +127,14 @@ def path_length(parts: Column, metric=planar) -> Column:
     return _sum(F.transform(rings, lambda r: ring_length(r, metric)))
 
 
+def _cross(e: Column, o: Column) -> Column:
+    """Twice the signed area of edge e and point o; a near o keeps the digits that far coordinates would lose."""
+    return (e.a.x - o.x) * (e.b.y - o.y) - (e.b.x - o.x) * (e.a.y - o.y)
+
+
 def ring_signed_area(ring: Column) -> Column:
     """Shoelace area of a closed ring, positive when counter-clockwise."""
-    return _sum(F.transform(edges(ring), lambda e: e.a.x * e.b.y - e.b.x * e.a.y)) / 2
+    return _sum(F.transform(edges(ring), lambda e: _cross(e, F.element_at(ring, 1)))) / 2
 
 
 def polygon_area(parts: Column) -> Column:
@@ -144,10 +149,11 @@ def polygon_area(parts: Column) -> Column:
 
 def _ring_moments(ring: Column) -> Column:
     """struct(a, mx, my): signed area and first moments of a closed ring."""
+    o = F.element_at(ring, 1)
     terms = F.transform(edges(ring), lambda e: F.struct(
-        ((e.a.x * e.b.y - e.b.x * e.a.y) / 2).alias("a"),
-        ((e.a.x + e.b.x) * (e.a.x * e.b.y - e.b.x * e.a.y) / 6).alias("mx"),
-        ((e.a.y + e.b.y) * (e.a.x * e.b.y - e.b.x * e.a.y) / 6).alias("my")))
+        (_cross(e, o) / 2).alias("a"),
+        ((e.a.x + e.b.x + o.x) * _cross(e, o) / 6).alias("mx"),
+        ((e.a.y + e.b.y + o.y) * _cross(e, o) / 6).alias("my")))
     return F.aggregate(terms, F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my")),
                        lambda acc, t: F.struct((acc.a + t.a).alias("a"), (acc.mx + t.mx).alias("mx"),
                                                (acc.my + t.my).alias("my")))

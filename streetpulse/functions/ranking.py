@@ -8,12 +8,8 @@ add per-partition offsets; only one count per partition reaches the driver.
 
 from __future__ import annotations
 
-from itertools import chain
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def with_global_index(df: DataFrame, order: list[Column | str], name: str = "_gidx") -> DataFrame:
@@ -24,31 +20,16 @@ def with_global_index(df: DataFrame, order: list[Column | str], name: str = "_gi
     also when a lost executor forces a recompute.
     """
     sorted_df = df.orderBy(*order).checkpoint(eager=True)
-    schema = T.StructType(sorted_df.schema.fields + [
-        T.StructField("_pid", T.IntegerType()), T.StructField("_local", T.LongType())])
-
-    def number(batches):
-        seen = 0
-        for pdf in batches:
-            n = len(pdf)
-            pdf = pdf.copy()
-            pdf["_pid"] = 0
-            pdf["_local"] = pd.RangeIndex(seen, seen + n).to_numpy(dtype="int64")
-            seen += n
-            yield pdf
-
-    numbered = sorted_df.mapInPandas(number, schema) \
-        .withColumn("_pid", F.spark_partition_id())
-    sizes = sorted_df.groupBy(F.spark_partition_id().alias("_pid")).count().collect()
-    offsets, running = {}, 0
-    for row in sorted(sizes, key=lambda r: r["_pid"]):
-        offsets[row["_pid"]] = running
-        running += row["count"]
-    lookup = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in offsets.items())) \
-        if offsets else F.create_map().cast("map<int,bigint>")
-    return (numbered.withColumn(name, F.coalesce(F.try_element_at(lookup, F.col("_pid")), F.lit(0))
-                                + F.col("_local"))
-            .drop("_pid", "_local"))
+    sizes = {r[0]: r[1] for r in sorted_df.groupBy(F.spark_partition_id()).count().collect()}
+    offsets = [0]
+    for part in range(max(sizes, default=0)):
+        offsets.append(offsets[-1] + sizes.get(part, 0))
+    # The id holds the partition above its low 33 bits, and the row's place within the partition in them.
+    place = F.col("_place")
+    return sorted_df.withColumn("_place", F.monotonically_increasing_id()) \
+        .withColumn(name, F.get(F.lit(offsets).cast("array<bigint>"), F.shiftright(place, 33).cast("int"))
+                    + place.bitwiseAND(F.lit((1 << 33) - 1))) \
+        .drop("_place")
 
 
 def exact_quantiles(df: DataFrame, group: list[str], value: str,

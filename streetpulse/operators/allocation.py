@@ -77,13 +77,18 @@ def default_weights(segments: DataFrame) -> DataFrame:
     return streets.select("street_object_id", modes.alias("modality"), F.lit(1.0).alias("weight"))
 
 
-def allocation_factors(lengths: DataFrame, weights: DataFrame, counted: DataFrame) -> DataFrame:
+def countable(lengths: DataFrame) -> DataFrame:
+    """Every cell of the network with each modality that a count of it can have."""
+    modes = F.explode(F.array(*[F.lit(m) for m in (ALL, *MODALITIES)]))
+    return lengths.select(*CELL).distinct().select(*CELL, modes.alias("modality"))
+
+
+def allocation_factors(lengths: DataFrame, weights: DataFrame) -> DataFrame:
     """Per cell and counted modality, each street and mode's share w / W and its length.
 
-    `counted` lists the (cell, counted modality) pairs that occur. The table
-    grows with the network, not with time.
+    The table grows with the network, not with time, and needs no pass over the counts.
     """
-    pairs = counted.select(*CELL, F.col("modality").alias("counted_modality")).distinct()
+    pairs = countable(lengths).withColumnRenamed("modality", "counted_modality")
     spread = pairs.select(*CELL, "counted_modality",
                           F.explode(modality_set(F.col("counted_modality"))).alias("modality"))
     cell_streets = lengths.select("street_object_id", *CELL, "length")
@@ -104,14 +109,14 @@ ALLOCATION_COLUMNS = ["data_source", "data_source_index", "counted_modality", "t
 
 
 def allocation_rows(prepared: DataFrame, lengths: DataFrame, weights: DataFrame) -> DataFrame:
-    """allocate_counts' rows with the count itself kept as `count`."""
-    counts = prepared.select(*CELL, F.col("modality").alias("counted_modality"),
+    """allocate_counts' rows with the count itself kept as `count`, and its measurement type."""
+    counts = prepared.select(*CELL, F.col("modality").alias("counted_modality"), "measurement_type",
                              "timestamp", "count")
-    factors = allocation_factors(lengths, weights, prepared.select(*CELL, "modality"))
+    factors = allocation_factors(lengths, weights)
     return (counts.join(factors, CELL + ["counted_modality"], "inner")
             .withColumn("target", F.when(F.col("share") == 0, F.lit(0.0))
                         .otherwise(F.col("count") * F.col("share")))
-            .select(*ALLOCATION_COLUMNS, "count"))
+            .select(*ALLOCATION_COLUMNS, "count", "measurement_type"))
 
 
 def allocate_counts(prepared: DataFrame, lengths: DataFrame, weights: DataFrame) -> DataFrame:
@@ -125,8 +130,13 @@ def blend_targets(targets: DataFrame) -> DataFrame:
     a = sum(l^2), q = -2 sum(l^2 * target), estimate = -q / (2a).
     """
     l2 = F.col("length") * F.col("length")
-    agg = targets.groupBy("street_object_id", "modality", "timestamp").agg(
-        F.sum(l2).alias("a"), (F.lit(-2.0) * F.sum(l2 * F.col("target"))).alias("q"))
+    # The modes are summed side by side and then unpivoted: a quarter of the rows to shuffle.
+    of = lambda m, x: F.when(F.col("modality") == m, x)
+    wide = targets.groupBy("street_object_id", "timestamp").agg(*[
+        F.struct(F.lit(m).alias("modality"), F.count(of(m, F.lit(1))).alias("n"), F.sum(of(m, l2)).alias("a"),
+                 (F.lit(-2.0) * F.sum(of(m, l2 * F.col("target")))).alias("q")).alias(m) for m in MODALITIES])
+    agg = wide.select("street_object_id", "timestamp", F.explode(F.array(*MODALITIES)).alias("_m")) \
+        .where("_m.n > 0").select("street_object_id", "timestamp", "_m.modality", "_m.a", "_m.q")
     est = F.when(F.col("a") != 0, F.try_divide(-F.col("q"), F.lit(2.0) * F.col("a")))
     return agg.select("street_object_id", "modality", "timestamp", "a", "q", est.alias("estimate"))
 
@@ -174,7 +184,7 @@ def count_envelopes(prepared: DataFrame, lengths: DataFrame, bounds: dict | None
     for source, sides in bounds.items():
         lower_ok = F.when(src == source, F.lit("counts_lower" in sides)).otherwise(lower_ok)
         upper_ok = F.when(src == source, F.lit("counts_upper" in sides)).otherwise(upper_ok)
-    pairs = prepared.select(*CELL, "modality").distinct()
+    pairs = countable(lengths)
     cell_streets = lengths.select("street_object_id", *CELL, "length")
     cap = (pairs.select(*CELL, "modality", F.explode(modality_set(F.col("modality"))).alias("_m"))
            .join(cell_streets, CELL, "inner")

@@ -78,6 +78,18 @@ def star_edges(members: DataFrame, group: list[str], node: str) -> DataFrame:
     return members.join(smallest, group, "inner").select(F.col(node).alias("src"), F.col("_m").alias("dst"))
 
 
+def _cell_links(segments: DataFrame) -> DataFrame:
+    return star_edges(segments.select("data_source", "data_source_index", "street_object_id").distinct(),
+                      ["data_source", "data_source_index"], "street_object_id")
+
+
+def cell_problems(segments: DataFrame) -> DataFrame:
+    """(street_object_id, problem): streets that share cells, directly or through others, have one problem."""
+    streets = segments.select(F.col("street_object_id").alias("node")).distinct()
+    return connected_components(_cell_links(segments), streets) \
+        .select(F.col("node").alias("street_object_id"), F.col("label").alias("problem"))
+
+
 def network_components(intersections: DataFrame, segments: DataFrame) -> DataFrame:
     """Per street: component via physical intersections, lone and free flags, and the
     independent fusion problem it belongs to once shared cells also link streets."""
@@ -88,9 +100,7 @@ def network_components(intersections: DataFrame, segments: DataFrame) -> DataFra
         .select("intersection_id", "street_object_id").distinct()
     road_links = star_edges(physical, ["intersection_id"], "street_object_id")
     components = connected_components(road_links, streets)
-    cell_links = star_edges(segments.select("data_source", "data_source_index", "street_object_id").distinct(),
-                            ["data_source", "data_source_index"], "street_object_id")
-    problems = connected_components(road_links.unionByName(cell_links), streets)
+    problems = connected_components(road_links.unionByName(_cell_links(segments)), streets)
     at_node = physical.select("street_object_id").distinct().withColumn("_at", F.lit(True))
     edge = segments.groupBy("street_object_id").agg(F.max(F.col("is_edge").cast("int")).alias("_edge"))
     out = (components.select(F.col("node").alias("street_object_id"), F.col("label").alias("component"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streetpulse.operators import counts as C
 from streetpulse.operators import timeseries as TS
-from streetpulse.plans.preparation import prepare
+from streetpulse.plans.preparation import prepare, snapshots
 from streetpulse.session import output_dir
 from streetpulse.sources.tables import read_counts, read_table, read_written_counts, write_counts
 
@@ -66,9 +66,7 @@ def attach_cell_length(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _snapshots(spark, tables_dir):
-    counts, segments = _counts(spark, tables_dir), _segments(spark, tables_dir)
-    r = C.clean_readings(counts)
-    return C.flow_to_snapshot(C.fill_speeds(r), C.infer_frequency(r), C.attach_cell_length(counts, segments))
+    return snapshots(rolled(spark, tables_dir), _segments(spark, tables_dir))
 
 
 def flow_to_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,12 +9,21 @@ from streetpulse.functions.timefuncs import utc_date
 from streetpulse.operators import counts as C
 from streetpulse.operators import timeseries as TS
 from streetpulse.session import output_dir
-from streetpulse.sources.tables import read_counts, read_table
+from streetpulse.sources.tables import read_counts, read_table, write_by_day
 
 PREPARED_COLUMNS = ["data_source", "data_source_index", "modality", "measurement_type",
                     "timestamp", "count"]
 
 
+def snapshots(rolled: DataFrame, segments: DataFrame) -> DataFrame:
+    """Rolled-up readings as people present at an instant; each series' frequency is found in the same pass."""
+    with_length = C.fill_speeds(rolled).join(C.cell_lengths(segments), C.CELL, "left")
+    with_freq = (with_length.withColumn("_gap", C._gap_seconds())
+                 .withColumn("frequency", C.frequency_column()))
+    return with_freq.select(*[C.snapshot_count().alias("count") if c == "count" else F.col(c)
+                              for c in C.ROLLED_COLUMNS])
+
+
 def prepare(counts: DataFrame, segments: DataFrame, step_seconds: int = TS.STEP_SECONDS,
             series: DataFrame | None = None) -> DataFrame:
     """dedupe, snap, map, roll up, (select series), fill speeds, infer frequency,
@@ -27,13 +36,7 @@ def prepare(counts: DataFrame, segments: DataFrame, step_seconds: int = TS.STEP_
     rolled = C.clean_readings(on_network)
     if series is not None:
         rolled = C.select_series(rolled, series)
-    filled = C.fill_speeds(rolled)
-    with_length = filled.join(C.cell_lengths(segments), C.CELL, "left")
-    with_freq = (with_length.withColumn("_gap", C._gap_seconds())
-                 .withColumn("frequency", C.frequency_column()))
-    snapshots = with_freq.select(*[C.snapshot_count().alias("count") if c == "count" else F.col(c)
-                                   for c in C.ROLLED_COLUMNS])
-    gridded = TS.upsample_counts(TS.interpolate_gaps(snapshots), step_seconds)
+    gridded = TS.upsample_counts(TS.interpolate_gaps(snapshots(rolled, segments)), step_seconds)
     return gridded.select(*PREPARED_COLUMNS)
 
 
@@ -55,6 +58,4 @@ def prepare_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def write_prepared(prepared: DataFrame, path: str) -> None:
-    (prepared.withColumn("day", utc_date(F.col("timestamp")))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
+    write_by_day(prepared.withColumn("day", utc_date(F.col("timestamp"))), path)

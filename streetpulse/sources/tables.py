@@ -83,21 +83,22 @@ def read_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_counts(spark, table_path(tables_dir, "sensor_counts"))
 
 
+def write_by_day(df: DataFrame, path: str, day: str = "day", fmt: str = "parquet", **options) -> None:
+    """Write a table partitioned by its column `day`, replacing only the days it holds.
+
+    Rows are gathered by day first, so that a day gets few files; a busy day is split over several tasks.
+    """
+    df.hint("rebalance", F.col(day)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .options(**options).partitionBy(day).format(fmt).save(path)
+
+
 def write_counts(counts: DataFrame, path: str) -> None:
     """Write canonical counts partitioned by UTC day.
 
     A rerun replaces the days it holds and leaves other days alone, so writing
     the same input twice adds no duplicates.
     """
-    (counts.withColumn("day", utc_date(F.col("timestamp")))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day")
-     .parquet(path))
-
-
-def read_written_counts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*COUNTS_COLUMNS)
+    write_by_day(counts.withColumn("day", utc_date(F.col("timestamp"))), path)
 
 
 def read_densities(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:

@@ -28,7 +28,7 @@ def _large_star(e: DataFrame) -> DataFrame:
     m = both.groupBy("u").agg(F.min("v").alias("_m")) \
         .select("u", F.least("u", "_m").alias("m"))
     return both.where(F.col("v") > F.col("u")).join(m, "u", "inner") \
-        .select(F.col("v").alias("hi"), F.col("m").alias("lo")).where(F.col("hi") != F.col("lo")).distinct()
+        .select(F.col("v").alias("hi"), F.col("m").alias("lo")).where(F.col("hi") != F.col("lo"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
@@ -72,6 +72,23 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     return labels
 
 
+def forest_roots(parents: DataFrame) -> DataFrame:
+    """(node, label) of every node with a parent; label is the root that its chain of parents ends at.
+
+    `parents` has one row per node, (node, parent), with a parent smaller than the node. Each round replaces a
+    parent by that one's parent, which halves the depth of every chain with a single join.
+    """
+    e = parents.select("node", F.col("parent").alias("label")).checkpoint(eager=True)
+    for _ in range(MAX_ROUNDS):
+        above = e.select(F.col("node").alias("label"), F.col("label").alias("_above"))
+        e = e.join(above, "label", "left") \
+            .select("node", F.coalesce("_above", "label").alias("label"), F.col("_above").isNotNull().alias("_moved")) \
+            .checkpoint(eager=True)
+        if e.where("_moved").isEmpty():
+            return e.select("node", "label")
+    raise RuntimeError("a chain of parents has no end")
+
+
 def star_edges(members: DataFrame, group: list[str], node: str) -> DataFrame:
     """Link every member of a group to the group's smallest member (no all-pairs)."""
     smallest = members.groupBy(*group).agg(F.min(node).alias("_m"))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetpulse.operators.graph import connected_components
+from streetpulse.operators.graph import connected_components, forest_roots
 
 #: Rows up to which a table of ids, hashes and positions is sent to all executors (some 50 MB); a larger one is
 #: joined by shuffling both sides.
@@ -35,14 +35,14 @@ def shared_buckets(rows: DataFrame) -> DataFrame:
 
 
 def _reached(table: pa.Table) -> pa.Table:
-    """Links that join groups of one tile pair: every two members of different groups are compared, or joined already."""
+    """Pairs of groups of one tile pair that a link joins: every two members of different groups are compared, or joined already."""
     ids, slot = table.column("id").to_numpy(), table.column("slot").to_numpy()
     across = table.column("i")[0].as_py() != table.column("j")[0].as_py()
     sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")]
     sizes = np.array([len(x) for x in sets])
     distinct, flat = np.unique(np.concatenate(sets), return_inverse=True)
     ends = np.cumsum(sizes)
-    group = np.unique(table.column("label").to_numpy(), return_inverse=True)[1]
+    labels, group = np.unique(table.column("label").to_numpy(), return_inverse=True)
     open_, edges = np.ones(len(ids), dtype=bool), []
     # Small groups first, so that the members of a large one have little left to compare.
     for x in np.argsort(np.bincount(group)[group], kind="stable"):
@@ -57,14 +57,14 @@ def _reached(table: pa.Table) -> pa.Table:
         both = np.add.reduceat(mark[flat].astype(np.int64), ends - sizes)
         for y in np.flatnonzero(others & (100 * both >= SIMILAR * (sizes + sizes[x] - both))):
             if group[y] != group[x]:
-                edges.append((min(ids[x], ids[y]), max(ids[x], ids[y])))
+                edges.append((labels[group[x]], labels[group[y]]))
                 group[group == group[y]] = group[x]
     return pa.table({"src": pa.array([a for a, _ in edges], pa.int64()), "dst": pa.array([b for _, b in edges], pa.int64())})
 
 
 def linked_groups(members: DataFrame, links: Callable[[DataFrame], DataFrame],
                   sets: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """(id, label) of all ids with a link; label is the smallest id that links lead to.
+    """(id, label) of the ids that links lead to a smaller one from; label is the smallest such id.
 
     `members` has bucket and id. `links` takes distinct pairs (a, b) and returns the linked ones; `sets` takes ids and
     returns each one's sorted distinct hashes as bytes (id, shingles). First, every id is compared with one other: the
@@ -74,14 +74,14 @@ def linked_groups(members: DataFrame, links: Callable[[DataFrame], DataFrame],
     - a larger one is cut into tiles of some TILE members; each pair of tiles is compared within a task, which returns
       just the links that join groups, so that neither a task nor the number of rows grows with the square of a bucket
 
-    So every pair of a bucket is compared or in one group.
+    So every pair of a bucket is compared or in one group. The links found last join whole groups, so that only groups
+    with such a link take part in the last search for components.
     """
     members = members.select("bucket", "id").checkpoint(eager=True)
     smallest = members.groupBy("bucket").agg(F.min("id").alias("hub"))
-    edge = lambda pairs: links(pairs).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    edges = edge(members.join(smallest, "bucket").groupBy("id").agg(F.min("hub").alias("a")).where("id != a")
-                 .select("a", F.col("id").alias("b"))).checkpoint(eager=True)
-    labels = connected_components(edges).withColumnRenamed("node", "id")
+    parents = links(members.join(smallest, "bucket").groupBy("id").agg(F.min("hub").alias("a")).where("id != a")
+                    .select("a", F.col("id").alias("b")))
+    labels = forest_roots(parents.select(F.col("b").alias("node"), F.col("a").alias("parent"))).withColumnRenamed("node", "id")
     members = members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     apart = members.groupBy("bucket").agg(F.min("label").alias("lo"), F.max("label").alias("hi"), F.count("*").alias("n")) \
         .where("lo != hi").select("bucket", "n")
@@ -89,7 +89,10 @@ def linked_groups(members: DataFrame, links: Callable[[DataFrame], DataFrame],
 
     small = members.where(F.col("n") <= SMALL)
     one, two = (small.select("bucket", F.col("id").alias(x), F.col("label").alias(f"label_{x}")) for x in "ab")
-    pairs = one.join(two, "bucket").where("a < b and label_a != label_b").select("a", "b").distinct()
+    pairs = one.join(two, "bucket").where("a < b and label_a != label_b").drop("bucket").distinct() \
+        .checkpoint(eager=True)
+    close = pairs.join(links(pairs.select("a", "b")), ["a", "b"]) \
+        .select(F.col("label_a").alias("src"), F.col("label_b").alias("dst"))
 
     large = members.where(F.col("n") > SMALL)
     slots = F.ceil(F.col("n") / TILE)
@@ -102,4 +105,7 @@ def linked_groups(members: DataFrame, links: Callable[[DataFrame], DataFrame],
 
     joined = large.join(sets(large.select("id").distinct()), "id") \
         .groupBy("bucket", "i", "j").applyInArrow(reached, "src long, dst long")
-    return connected_components(edges.unionByName(edge(pairs)).unionByName(joined)).withColumnRenamed("node", "id")
+    merged = connected_components(close.unionByName(joined)).select(F.col("node").alias("label"), F.col("label").alias("head")) \
+        .where("label != head").checkpoint(eager=True)
+    return labels.join(merged, "label", "left").select("id", F.coalesce("head", "label").alias("label")) \
+        .unionByName(merged.select(F.col("label").alias("id"), F.col("head").alias("label")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,11 +13,13 @@ from streetpulse.functions.ranking import with_global_index
 from streetpulse.operators import allocation as A
 from streetpulse.operators import fusion as FU
 from streetpulse.operators import network as N
-from streetpulse.operators.graph import cell_problems
+from streetpulse.operators.graph import cell_problems, forest_roots
 from streetpulse.sources.tables import write_by_day
 from streetpulse.streaming import live
 
 T0 = dt.datetime(2024, 3, 5)
+SEGMENTS = ("street_segment_id long, street_object_id long, street_segment_length double, street_object_length double, "
+            "data_source string, data_source_index string, street_object_geometry string")
 PREPARED = ("data_source string, data_source_index string, modality string, measurement_type string, "
             "timestamp timestamp, count double")
 
@@ -34,10 +37,7 @@ def test_a_stream_goes_on_after_an_outage(spark, tmp_path):
 
 
 def test_two_measurement_types_of_a_cell_are_two_counts(spark):
-    segments = spark.createDataFrame([(1, 11, 100.0, 100.0, "camera", "1", None)],
-                                     "street_segment_id long, street_object_id long, street_segment_length double, "
-                                     "street_object_length double, data_source string, data_source_index string, "
-                                     "street_object_geometry string")
+    segments = spark.createDataFrame([(1, 11, 100.0, 100.0, "camera", "1", None)], SEGMENTS)
     prepared = spark.createDataFrame([("camera", "1", "mot_density", kind, T0, n)
                                       for kind, n in [("count", 40.0), ("point_measurement", 60.0)]], PREPARED)
     rows = FU.fusion_rows(prepared, A.street_cell_lengths(segments), A.default_weights(segments), cell_problems(segments))
@@ -78,3 +78,23 @@ def test_a_rerun_replaces_only_its_days(spark, tmp_path):
     write_by_day(rows(("2024-03-05", 1), ("2024-03-05", 2), ("2024-03-06", 3)), str(tmp_path / "t"))
     write_by_day(rows(("2024-03-06", 4)), str(tmp_path / "t"))
     assert sorted(r.v for r in spark.read.parquet(str(tmp_path / "t")).collect()) == [1, 2, 4]
+
+
+def test_zero_count_over_frozen_people_relaxes_the_step(spark):
+    prepared = spark.createDataFrame([("area", "1", "all", "count", T0, 0.0)], PREPARED)
+    segments = spark.createDataFrame([(1, 1, 100.0, 100.0, "area", "1", None)], SEGMENTS)
+    rows = FU.fusion_rows(prepared, A.street_cell_lengths(segments), A.default_weights(segments), cell_problems(segments))
+    (_, step), = FU._Group(rows.toPandas(), np.array([1])).steps()
+    feasible = lambda kind, people: FU._linked_step(step, kind, np.array([people, 0, 0, 0]), FU.CAPS.copy(), np.array([1]),
+                                                    np.array([True]), np.array([100.0]), 4)[3]
+    assert not feasible("unmixed", 0.4)
+    assert feasible("unmixed", 0.0)
+
+
+def test_chains_of_parents_end_at_their_root(spark):
+    from streetpulse.session import shared_dir
+    shared_dir(spark)
+    parents = [(i, i - 1) for i in range(1, 40)] + [(i, 100) for i in range(101, 110)] + [(205, 203), (203, -7)]
+    found = forest_roots(spark.createDataFrame(parents, "node long, parent long")).collect()
+    assert {r.node: r.label for r in found} == {n: 0 if n < 40 else 100 if n < 110 else -7 for n, _ in parents}
+    assert not forest_roots(spark.createDataFrame([], "node long, parent long")).collect()

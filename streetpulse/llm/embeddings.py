@@ -61,13 +61,13 @@ def _rotated(batches: Iterator[pa.RecordBatch], axes: np.ndarray) -> Iterator[pa
                                pa.array([v.tobytes() for v in y], pa.binary())], names=["vec_id", "place", "vector"])
 
 
-def _tiles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _tiles(batches: Iterator[pa.RecordBatch], size: int, tile: int) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
     part, n = TaskContext.get().partitionId(), 0
     for batch in batches:
-        for k in range(0, batch.num_rows, TILE):
-            rows = batch.slice(k, TILE)
+        for k in range(0, batch.num_rows, tile):
+            rows = batch.slice(k, tile)
             data = b"".join(rows.column("vector").to_pylist())
             y = np.frombuffer(data).reshape(-1, size)
             yield pa.record_batch(
@@ -106,10 +106,10 @@ def _links(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
                 starts = np.flatnonzero(np.diff(i, prepend=-1))
                 lead, reach = one.copy(), ids_b.copy()
                 while True:
-                    before = lead.copy()
+                    before = lead.copy(), reach.copy()
                     lead[i[starts]] = np.minimum(lead[i[starts]], np.minimum.reduceat(reach[j], starts))
                     np.minimum.at(reach, j, lead[i])
-                    if np.array_equal(before, lead):
+                    if np.array_equal(before[0], lead) and np.array_equal(before[1], reach):
                         break
                 rows, columns = link.sum(1), link.sum(0)
                 use_a, use_b = rows > 0, columns > 0
@@ -120,12 +120,13 @@ def _links(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
                      pa.array(np.concatenate([lead[use_a], reach[use_b]]))], names=["vec_id", "n", "reaches"])
 
 
-def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, tile: int = TILE) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id, kept.
 
     `vectors` has vec_id (long, unique, not null) and embedding (a list of numbers). Vectors that are null, zero or
     hold null or non-finite numbers link with nothing, as do those of another length than most have. component_id
-    is the smallest vec_id reachable over links, and a vector is kept when that is its own.
+    is the smallest vec_id reachable over links, and a vector is kept when that is its own. At most `tile` vectors are
+    compared with as many others at once.
     """
     vectors = vectors.where("vec_id is not null").select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     ids = vectors.select("vec_id")
@@ -139,7 +140,7 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
 
     rotated = vectors.mapInArrow(partial(_rotated, axes=axes), "vec_id long, place long, vector binary")
     tiles = rotated.repartitionByRange("place", "vec_id").sortWithinPartitions("place", "vec_id") \
-        .mapInArrow(partial(_tiles, size=size), _TILE_SCHEMA).checkpoint(eager=True)
+        .mapInArrow(partial(_tiles, size=size, tile=tile), _TILE_SCHEMA).checkpoint(eager=True)
     blocks = max(1, size // BLOCK_AXES)
     pairs = None
     for b in range(blocks):

@@ -62,6 +62,8 @@ def parse_wkt(wkt: Column) -> Column:
     loose_points = (typ == "MULTIPOINT") & (depth == 1)
     parts = F.when(loose_points, F.transform(F.element_at(F.element_at(parts, 1), 1),
                                              lambda v: F.array(F.array(v)))).otherwise(parts)
+    # Each line of a MULTILINESTRING is a part of its own.
+    parts = F.when(typ == "MULTILINESTRING", F.transform(F.element_at(parts, 1), lambda line: F.array(line))).otherwise(parts)
     bad = F.exists(F.flatten(F.flatten(parts)), lambda v: v.x.isNull() | v.y.isNull())
     ok = (typ != "") & (inner != "") & ~bad
     kind = (F.when(typ.endswith("POINT"), "point").when(typ.endswith("LINESTRING"), "line")
@@ -297,7 +299,7 @@ def parse_wkt_python(wkt: str) -> tuple[str, list]:
 
     tree = nest(body)
     if typ in ("POINT", "LINESTRING"):
-        parts = [[tree if typ == "LINESTRING" else [tree]]]
+        parts = [[tree]]
     elif typ in ("POLYGON", "MULTILINESTRING"):
         parts = [tree] if typ == "POLYGON" else [[line] for line in tree]
     elif typ == "MULTIPOINT":

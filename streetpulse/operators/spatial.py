@@ -126,26 +126,23 @@ def _tiles(box: Column, size: float, margin_x: Column | float = 0.0,
 
 
 def tile_pairs(left: DataFrame, right: DataFrame, size: float = DEFAULT_TILE,
-               margin: float = 0.0) -> DataFrame:
+               margin: float = 0.0, on: tuple[str, ...] = ()) -> DataFrame:
     """Candidate pairs of shapes whose boxes (widened by `margin`) overlap.
 
-    Both sides need a `_box` struct(minx, miny, maxx, maxy); columns of the two
-    sides must not clash. Each pair appears once.
+    Both sides need a `_box` struct(minx, miny, maxx, maxy) and the columns `on`, in which a pair agrees; other
+    columns of the two sides must not clash. Each pair appears once.
     """
-    lt = left.withColumn("_lt", F.explode(_tiles(F.col("_box"), size, margin, margin)))
+    lt = left.withColumn("_t", F.explode(_tiles(F.col("_box"), size, margin, margin)))
     rt = right.withColumnRenamed("_box", "_rbox") \
-        .withColumn("_rt", F.explode(_tiles(F.col("_rbox"), size, margin, margin)))
-    joined = lt.join(rt, (F.col("_lt.tx") == F.col("_rt.tx")) & (F.col("_lt.ty") == F.col("_rt.ty")), "inner")
+        .withColumn("_t", F.explode(_tiles(F.col("_rbox"), size, margin, margin)))
+    joined = lt.join(rt, [*on, "_t"], "inner")
     lb, rb = F.col("_box"), F.col("_rbox")
     overlaps = (lb.minx - margin <= rb.maxx + margin) & (rb.minx - margin <= lb.maxx + margin) & \
         (lb.miny - margin <= rb.maxy + margin) & (rb.miny - margin <= lb.maxy + margin)
     corner_x = F.floor((F.greatest(lb.minx, rb.minx) - margin) / size)
     corner_y = F.floor((F.greatest(lb.miny, rb.miny) - margin) / size)
-    own_tile = (F.col("_lt.tx") == F.greatest(corner_x, F.floor((lb.minx - margin) / size),
-                                              F.floor((rb.minx - margin) / size))) & \
-        (F.col("_lt.ty") == F.greatest(corner_y, F.floor((lb.miny - margin) / size),
-                                       F.floor((rb.miny - margin) / size)))
-    return joined.where(overlaps & own_tile).drop("_lt", "_rt")
+    own_tile = (F.col("_t.tx") == corner_x) & (F.col("_t.ty") == corner_y)
+    return joined.where(overlaps & own_tile).drop("_t")
 
 
 def _with_shape(df: DataFrame, wkt_col: str, prefix: str) -> DataFrame:
@@ -319,12 +316,6 @@ def line_pieces(lines: DataFrame, polygons: DataFrame, size: float = DEFAULT_TIL
     midpoint lies in a polygon within `tol`; `mid_inside` is false when it lies
     on the polygon's boundary only.
     """
-    return _pieces_and_counts(lines, polygons, size, tol, id_col)[0]
-
-
-def _pieces_and_counts(lines: DataFrame, polygons: DataFrame, size: float, tol: float,
-                       id_col: str) -> tuple[DataFrame, DataFrame]:
-    """`line_pieces`, and the number of pieces each line with a candidate polygon is cut into."""
     lines = _line_columns(lines)
     pairs = tile_pairs(lines, polygons, size, margin=tol) \
         .withColumn("_ce", G.all_edges(F.col("c_parts")))
@@ -344,12 +335,9 @@ def _pieces_and_counts(lines: DataFrame, polygons: DataFrame, size: float, tol:
     tested = tested.withColumn("_m", _point_at("_le", (F.col("_p.f") + F.col("_p.t")) / 2, "_ltot"))
     tested = tested.withColumn("_in", G.point_in_polygon(F.col("_m.x"), F.col("_m.y"), F.col("c_parts"))) \
         .withColumn("_near", G.distance_to_boundary(F.col("_m.x"), F.col("_m.y"), F.col("c_parts")))
-    kept = (tested.where(F.col("_in") | (F.col("_near") <= tol))
+    return (tested.where(F.col("_in") | (F.col("_near") <= tol))
             .select(id_col, *CELL, F.col("_p.f").alias("from_frac"), F.col("_p.t").alias("to_frac"),
                     (F.col("_in") & (F.col("_near") > 0)).alias("mid_inside")))
-    gaps = F.zip_with(F.slice("_cuts", 1, n - 1), F.slice("_cuts", 2, n - 1), lambda a, b: b - a)
-    counts = cuts.select(id_col, F.size(F.filter(gaps, lambda g: g > 1e-12)).alias("_pieces"))
-    return kept, counts
 
 
 def cut_streets(register: DataFrame, shapes: DataFrame, size: float = DEFAULT_TILE,
@@ -369,52 +357,6 @@ def cut_streets(register: DataFrame, shapes: DataFrame, size: float = DEFAULT_TI
         ((F.col("to_frac") - F.col("from_frac")) * F.col("_len")).alias("length"))
 
 
-def filter_by_coverage(counts: DataFrame, zone_wkt: str, anchor: str = "area",
-                       size: float = DEFAULT_TILE) -> DataFrame:
-    """Counts of anchor cells touching the zone, and of other cells lying within the
-    union of those anchor cells (not only on its boundary)."""
-    shapes = distinct_cell_shapes(counts)
-    rkind, rparts = G.parse_wkt_python(zone_wkt)
-    # One row per cell, bounded by the network, not by the counts; it is used by
-    # several branches below, so it is computed once and its lineage cut.
-    parsed = shapes.withColumn("_g", G.parse_wkt(F.col("shape"))) \
-        .withColumn("c_kind", F.col("_g.kind")).withColumn("c_parts", F.col("_g.parts")).drop("_g") \
-        .where(F.col("c_parts").isNotNull())
-    hit = G.shapes_intersect(F.col("c_kind"), F.col("c_parts"), F.lit(rkind), G.parts_literal(rparts))
-    parsed = parsed.withColumn("_hit", hit).drop("shape").checkpoint(eager=True)
-    anchors = parsed.where((F.col("data_source") == anchor) & F.col("_hit"))
-    others = parsed.where(F.col("data_source") != anchor)
-    anchor_polys = anchors.where(F.col("c_kind") == "polygon").select(*CELL, "c_parts") \
-        .withColumn("_box", G.bbox(F.col("c_parts")))
-    # Lines and polygon outlines of the other cells are cut by the anchor borders;
-    # a cell is within the union when every piece lies in some anchor.
-    outline = F.when(F.col("c_kind") == "polygon",
-                     F.transform(F.col("c_parts"), lambda p: F.array(F.element_at(p, 1)))) \
-        .otherwise(F.col("c_parts"))
-    lines = others.where(F.col("c_kind") != "point").select(
-        F.concat_ws("\u0001", *CELL).alias("_cell"), outline.alias("l_parts")) \
-        .withColumn("_box", G.bbox(F.col("l_parts")))
-    pieces, counted = _pieces_and_counts(lines, anchor_polys, size, 0.0, "_cell")
-    all_pieces = counted.unionByName(
-        lines.select("_cell").join(counted, "_cell", "left_anti").withColumn("_pieces", F.lit(1)))
-    covered = pieces.groupBy("_cell", "from_frac").agg(F.max(F.col("mid_inside").cast("int")).alias("_in")) \
-        .groupBy("_cell").agg(F.count(F.lit(1)).alias("_covered"), F.max("_in").alias("_interior"))
-    line_kept = covered.join(all_pieces, "_cell", "inner") \
-        .where((F.col("_covered") == F.col("_pieces")) & (F.col("_interior") == 1)).select("_cell")
-    pts = others.where(F.col("c_kind") == "point").select(
-        F.concat_ws("\u0001", *CELL).alias("_cell"), F.element_at(G.vertices(F.col("c_parts")), 1).alias("_p")) \
-        .withColumn("_box", F.struct(F.col("_p.x").alias("minx"), F.col("_p.y").alias("miny"),
-                                     F.col("_p.x").alias("maxx"), F.col("_p.y").alias("maxy")))
-    pt_pairs = tile_pairs(pts, anchor_polys.withColumnRenamed("data_source", "_ads")
-                          .withColumnRenamed("data_source_index", "_adi"), size)
-    pt_kept = pt_pairs.where(_inside_strict(F.col("_p.x"), F.col("_p.y"), F.col("c_parts"))).select("_cell")
-    kept_other = line_kept.unionByName(pt_kept).distinct() \
-        .select(F.split(F.col("_cell"), "\u0001").alias("_k")) \
-        .select(F.col("_k")[0].alias("data_source"), F.col("_k")[1].alias("data_source_index"))
-    kept = anchors.select(*CELL).unionByName(kept_other).distinct()
-    return counts.join(kept, CELL, "left_semi")
-
-
 # ---------------------------------------------------------------- line ends
 
 def find_intersections(register: DataFrame, tol: float = 1e-5) -> DataFrame:

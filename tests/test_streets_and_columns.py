@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from streetpulse.operators import overlay
 from streetpulse.operators import spatial as S
 from streetpulse.plans import cleaning, model, validation
 
@@ -30,7 +31,7 @@ def test_a_sensor_with_one_part_outside_the_anchors_is_not_covered(spark):
     rows = [("area", "a", CELL), ("loop", "in", f"LINESTRING {inside}"), ("loop", "out", f"MULTILINESTRING ({inside}, {part_out})")]
     counts = spark.createDataFrame(rows, "data_source string, data_source_index string, locationrange string") \
         .withColumn("timestamp", F.lit("2024-03-04 00:00:00").cast("timestamp"))
-    kept = S.filter_by_coverage(counts, CELL).select("data_source_index").collect()
+    kept = overlay.filter_by_coverage(counts, CELL).select("data_source_index").collect()
     assert sorted(r[0] for r in kept) == ["a", "in"]
 
 

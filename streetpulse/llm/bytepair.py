@@ -20,8 +20,9 @@ from streetpulse.llm.words import span_hashes
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: How this family of tokenizers splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct units that a worker remembers between batches.
-CACHE_UNITS = 1_000_000
+#: Memory for the distinct units that a worker remembers between batches.
+CACHE_BYTES = 8 << 20
+UNIT_BYTES, ID_BYTES = 24, 4
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -77,8 +78,6 @@ class BytePairs:
     def _learn(self, data: np.ndarray, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                joined: np.ndarray) -> None:
         """Encode new units; those marked `joined` begin and end so that they can be encoded as one text."""
-        if len(self._keys) + len(keys) > CACHE_UNITS:
-            self._forget()
         parts, counts = [], np.zeros(len(keys), dtype=np.int64)
         if joined.any():
             lengths = (ends - starts)[joined]
@@ -119,7 +118,8 @@ class BytePairs:
         inside = place < len(self._keys)
         known[inside] = self._keys[place[inside]] == keys[inside]
         if not known.all():
-            if len(self._keys) + (~known).sum() > CACHE_UNITS:
+            if UNIT_BYTES * len(self._keys) + ID_BYTES * len(self._pool) > CACHE_BYTES:
+                self._forget()
                 known[:] = False
             new = at[~known]
             self._learn(data, keys[~known], starts[new], ends[new], space[starts[new]] & solid[ends[new] - 1])

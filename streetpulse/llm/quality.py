@@ -127,21 +127,21 @@ def fit(texts: pa.Table, labels: np.ndarray) -> AttentionModel | float:
     return model
 
 
-def _score(batches: Iterator[pa.RecordBatch], model: AttentionModel | float) -> Iterator[pa.RecordBatch]:
+def _score(batches: Iterator[pa.RecordBatch], model: AttentionModel | float, column: str) -> Iterator[pa.RecordBatch]:
     for rows, data, bounds in text_slices(batches):
         score = np.full(rows.num_rows, model) if isinstance(model, float) else model.forward(*passages(data, bounds))["score"]
-        yield pa.record_batch([*rows.columns, pa.array(score, pa.float64())], names=[*rows.schema.names, "quality_score"])
+        yield pa.record_batch([*rows.columns, pa.array(score, pa.float64())], names=[*rows.schema.names, column])
 
 
-def with_quality(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_TEXTS) -> DataFrame:
-    """`docs` with a quality_score from 0 to 1 learned from `labels` (doc_id, quality); higher is better.
+def with_quality(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_TEXTS, column: str = "quality_score") -> DataFrame:
+    """`docs` with a score from 0 to 1 in `column`, which replaces one of that name. It is learned from `labels` (doc_id, quality); higher is better.
 
     At most `limit` labelled texts outside the held-out fold are learned from. Scores use the text alone. A null or
     empty text is scored as one empty passage; repeated rows get equal scores.
     """
     model = fit(*labelled_sample(docs, labels, "quality", limit))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.drop("quality_score").schema)
-    return docs.drop("quality_score").mapInArrow(partial(_score, model=model), schema + ", quality_score double")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.drop(column).schema)
+    return docs.drop(column).mapInArrow(partial(_score, model=model, column=column), f"{schema}, `{column}` double")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Text bytes handled at once; bounds the arrays below to some 100 MB. A longer single text is one slice.
-SLICE_BYTES = 1 << 21
+#: Text bytes handled at once; bounds the arrays below to some 25 MB. A longer single text is one slice.
+SLICE_BYTES = 1 << 19
 SHINGLE_WORDS = 5
 
 _U = np.uint64

@@ -3,8 +3,9 @@
 A document holds a benchmark item if some window with as many words as the item has a weighted similarity of
 0.75 or more to it: the sum over all five-word shingles of the smaller count, divided by that of the larger.
 
-1. Only a window that shares a shingle with some item can be similar to one. Where a document has a benchmark
-   shingle, a window is placed so that the shingle stands where it does in an item of that size.
+1. A window starts at every shingle that some item of its size has, or ends with the text if it would pass its
+   end. Some most similar window is always among these: another can be moved on to its first shared shingle without
+   losing any. Windows with fewer shared shingles than the similarity needs are left out.
 2. Windows and items get 64-bit SimHash fingerprints. Fingerprints of one size that differ in at most 20 bits
    agree in at least one of 21 blocks of three bits; a join on these blocks misses none of them. At the threshold
    the expected difference is 11 bits, so one such pair in a thousand lies beyond the radius.
@@ -33,12 +34,30 @@ def _words(df: DataFrame) -> DataFrame:
 
 
 def _shingles(df: DataFrame) -> DataFrame:
-    """Replaces `words` by `n_words` and `shingles`, the hash of the five words from each place on."""
+    """Replaces `words` by `n_words` and `shingles`, the hash of the five words from each place on.
+
+    Fewer words are one shingle, which only a text of the same few words has. Without words there are none.
+    """
     word = lambda i, k: F.get("words", i + k)
     hashed = F.transform(F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS),
                          lambda i: F.xxhash64(*[word(i, k) for k in range(SHINGLE_WORDS)]))
     return df.withColumn("n_words", F.size("words")) \
-        .withColumn("shingles", F.when(F.size("words") >= SHINGLE_WORDS, hashed)).drop("words", "text")
+        .withColumn("shingles", F.when(F.size("words") >= SHINGLE_WORDS, hashed)
+                    .when(F.size("words") > 0, F.array(F.xxhash64("words")))).drop("words", "text")
+
+
+def _n_shingles(words: Column) -> Column:
+    return F.greatest(F.lit(1), words - SHINGLE_WORDS + 1)
+
+
+def _starts(at: Column, doc_words: Column, size: Column) -> Column:
+    """Where windows of `size` words may be similar to an item, given the sorted places `at` of shared shingles."""
+    width = F.least(_n_shingles(size), _n_shingles(doc_words))
+    least = F.ceil(SIMILAR / (1 + SIMILAR) * (width + _n_shingles(size)) - 1e-9).cast("int")
+    last = F.greatest(F.lit(0), doc_words - size)
+    inside = F.transform(at, lambda x, i: F.when((x <= last) & (F.get(at, i + least - 1) < x + width), x))
+    final = F.when(F.get(at, F.size(at) - least) >= last, last)
+    return F.array_distinct(F.array_compact(F.concat(inside, F.array(final))))
 
 
 def _fingerprint(shingles: Column) -> Column:
@@ -65,22 +84,23 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs of a document and an item it holds: doc_id, item_id, start_word, n_words, similarity.
 
     `docs` has doc_id and text, `items` has item_id and text; other columns are ignored. The most similar window
-    is returned, the first of equals. Items of fewer than five words are too short to be told from ordinary text
-    and match nothing, as do null and empty texts and rows without an id. Repeated rows count once.
+    is returned, the first of equals. Fewer than five words say too little inside a longer text: such an item is found
+    only where it is the whole text. Null and empty texts and rows without an id match nothing. Repeated rows count once.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     items = _shingles(_words(items.where("item_id is not null").select("item_id", "text").distinct())) \
         .checkpoint(eager=True).where("shingles is not null")
-    places = sent_if_small(items.select("n_words", F.posexplode_outer("shingles").alias("place", "shingle")).distinct())
+    places = sent_if_small(items.select("n_words", F.explode_outer("shingles").alias("shingle")).distinct())
     found = _shingles(_words(docs)).select("doc_id", F.col("n_words").alias("doc_words"),
                                            F.posexplode_outer("shingles").alias("at", "shingle"))
-    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.col("doc_words") - F.col("n_words")))
-    windows = found.join(places, "shingle").select("doc_id", start.alias("start_word"), "n_words").distinct()
-    by_doc = sent_if_small(windows.groupBy("doc_id").agg(
-        F.collect_list(F.struct("start_word", F.col("n_words").alias("size"))).alias("windows")))
+    shared = found.join(places, "shingle").groupBy("doc_id", "doc_words", "n_words") \
+        .agg(F.sort_array(F.collect_set("at")).alias("at"))
+    windows = shared.select("doc_id", F.col("n_words").alias("size"), F.explode(
+        _starts(F.col("at"), F.col("doc_words"), F.col("n_words"))).alias("start_word"))
+    by_doc = sent_if_small(windows.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "size")).alias("windows")))
     windows = _shingles(_words(docs.join(by_doc, "doc_id"))) \
         .select("doc_id", "shingles", F.explode_outer("windows").alias("w")) \
-        .select("doc_id", "w.*", F.slice("shingles", F.col("w.start_word") + 1, F.col("w.size") - SHINGLE_WORDS + 1).alias("a")) \
+        .select("doc_id", "w.*", F.slice("shingles", F.col("w.start_word") + 1, _n_shingles(F.col("w.size"))).alias("a")) \
         .withColumn("print_a", _fingerprint(F.col("a"))) \
         .withColumn("block", F.explode_outer(_blocks(F.col("print_a"))))
     prints = sent_if_small(items.select("item_id", F.col("n_words").alias("size"), F.col("shingles").alias("b"))

@@ -99,30 +99,34 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     none = F.array().cast("array<struct<start:bigint,order:bigint,end:bigint,kind:string>>")
     return docs.where("doc_id is not null").select("doc_id").join(spans, "doc_id", "left") \
         .withColumn("spans", F.coalesce("spans", none)) \
-        .select("doc_id", *[count(k).alias(f"n_{k}") for k in KINDS], F.sha2(listed(base), 256).alias("base_sha256"),
-                listed(F.col("spans")).alias("spans"))
+        .select("doc_id", *[count(k).alias(f"n_{k}") for k in BASE], F.sha2(listed(base), 256).alias("base_sha256"),
+                listed(F.col("spans")).alias("spans"), *[count(k).alias(f"n_{k}") for k in WEAK])
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """`docs` with every reported span replaced by its kind in square brackets; n_chars, if there, is renewed.
 
-    Overlapping spans are replaced as one, by the kind of the first. Texts without spans stay as they are.
+    Overlapping spans are replaced as one, by the kind of the first. Texts without spans stay as they are. Every row
+    is masked by its own text, whether it has a doc_id, shares it with others or has none.
     """
+    # Two hashes of the text and the doc_id, if any, tell texts apart; columns of `docs` are only read as `row`.
+    key = F.concat_ws(":", "doc_id", F.xxhash64("text"), F.hash("text"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key.alias("_key"), "text")
     first = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "kind")
     seen = F.max("end").over(first.rowsBetween(Window.unboundedPreceding, -1))
-    spans = secret_spans(docs).withColumn("new", F.when(F.col("start") < seen, 0).otherwise(1)) \
+    spans = secret_spans(docs.select(key.alias("doc_id"), "text")).withColumn("new", F.when(F.col("start") < seen, 0).otherwise(1)) \
         .withColumn("part", F.sum("new").over(first)) \
         .groupBy("doc_id", "part").agg(F.min("start").alias("start"), F.max("end").alias("end"),
                                        F.min_by("kind", F.struct("start", -F.col("end"), "kind")).alias("kind")) \
-        .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("_spans"))
+        .groupBy(F.col("doc_id").alias("_key")).agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("_spans"))
     after = lambda i: F.when(i == 0, 0).otherwise(F.get("_spans", i - 1)["end"])
     masked = F.concat(F.array_join(F.transform("_spans", lambda s, i: F.concat(
         F.substring("text", (after(i) + 1).cast("int"), (s["start"] - after(i)).cast("int")), F.lit("["), s["kind"], F.lit("]"))), ""),
         F.substring("text", (F.element_at("_spans", -1)["end"] + 1).cast("int"), F.length("text")))
-    out = docs.join(sent_if_small(spans), "doc_id", "left").withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return out.select(*docs.columns)
+    out = rows.join(sent_if_small(spans), "_key", "left").select("row", F.when(F.col("_spans").isNotNull(), masked).alias("_masked"))
+    new = {"text": F.col("_masked"), "n_chars": F.length("_masked")}
+    return out.select(*[F.coalesce(new[c].cast(docs.schema[c].dataType), F.col("row")[c]).alias(c) if c in new
+                        else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ and nothing is emitted per pair: a task returns each vector's number of links an
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -124,15 +124,26 @@ def near_duplicate_vectors(vectors: DataFrame, tile: int = TILE) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id, kept.
 
     `vectors` has vec_id (long, unique, not null) and embedding (a list of numbers). Vectors that are null, zero or
-    hold null or non-finite numbers link with nothing, as do those of another length than most have. component_id
-    is the smallest vec_id reachable over links, and a vector is kept when that is its own. At most `tile` vectors are
-    compared with as many others at once.
+    hold null or non-finite numbers link with nothing; others link with vectors of their own length only, one length
+    being joined after the other. component_id is the smallest vec_id reachable over links, and a vector is kept when
+    that is its own. At most `tile` vectors are compared with as many others at once.
     """
     vectors = vectors.where("vec_id is not null").select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     ids = vectors.select("vec_id")
-    usual = vectors.where("size(embedding) > 0").groupBy(F.size("embedding").alias("size")).count() \
-        .orderBy(F.desc("count"), "size").first()
-    size = usual["size"] if usual else 1
+    sizes = [r["size"] for r in vectors.where("size(embedding) > 0").groupBy(F.size("embedding").alias("size"))
+             .count().where("count > 1").orderBy("size").collect()]
+    none = vectors.sparkSession.createDataFrame([], "vec_id long, n long, reaches long")
+    links = reduce(DataFrame.unionByName, [_links_of_size(vectors.where(F.size("embedding") == k), k, tile) for k in sizes], none)
+    groups = connected_components(links.select(F.col("vec_id").alias("src"), F.col("reaches").alias("dst")))
+    return ids.join(links.groupBy("vec_id").agg(F.sum("n").alias("n_links")), "vec_id", "left") \
+        .join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left") \
+        .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+                F.coalesce("label", "vec_id").alias("component_id")) \
+        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def _links_of_size(vectors: DataFrame, size: int, tile: int) -> DataFrame:
+    """Numbers of links, and the smallest ids that they lead to, among vectors of one length: vec_id, n, reaches."""
     sample, _ = _matrix(vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
                         .column("embedding").combine_chunks(), size)
     variance, axes = np.linalg.eigh(sample.T @ sample + 1e-9 * np.eye(size))
@@ -157,14 +168,8 @@ def near_duplicate_vectors(vectors: DataFrame, tile: int = TILE) -> DataFrame:
             .select(F.col("tile_a").alias("a"), F.col("tile_b").alias("b"))
         pairs = found if pairs is None else pairs.unionByName(found)
     side = lambda x: tiles.select(F.col("tile").alias(x), F.col("ids").alias(f"ids_{x}"), F.col("vectors").alias(f"vectors_{x}"))
-    links = pairs.distinct().join(side("a"), "a").join(side("b"), "b").repartition("a", "b") \
+    return pairs.distinct().join(side("a"), "a").join(side("b"), "b").repartition("a", "b") \
         .mapInArrow(partial(_links, size=size), "vec_id long, n long, reaches long").checkpoint(eager=True)
-    groups = connected_components(links.select(F.col("vec_id").alias("src"), F.col("reaches").alias("dst")))
-    return ids.join(links.groupBy("vec_id").agg(F.sum("n").alias("n_links")), "vec_id", "left") \
-        .join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left") \
-        .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                F.coalesce("label", "vec_id").alias("component_id")) \
-        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

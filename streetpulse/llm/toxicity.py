@@ -28,6 +28,8 @@ BEGINNINGS = (4, 5, 6)
 LEAST_G2 = 30
 THRESHOLD = 0.5
 STEPS = 150
+#: Of the chains without a toxic token one in so many is learned from, and counts as often.
+CLEAN_SHARE = 8
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
@@ -55,10 +57,12 @@ class Tokens:
         self.doc = np.repeat(np.arange(len(counts)), counts)
 
 
-def forward_backward(emission: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of a toxic tag at each place of each chain, and the expected moves between tags.
+def forward_backward(emission: np.ndarray, lengths: np.ndarray, moves: np.ndarray,
+                     weight: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of a toxic tag at each place of each chain, and the expected moves between tags in all chains.
 
     `emission` is (place, chain), the score of the toxic tag; `moves` (from, to) are scores, tag 1 is toxic.
+    A chain's moves count `weight` times.
     """
     m, (n, chains) = np.exp(moves), emission.shape
     e = np.exp(np.clip(emission, -30, 30))
@@ -82,7 +86,7 @@ def forward_backward(emission: np.ndarray, lengths: np.ndarray, moves: np.ndarra
     expected = np.zeros((2, 2))
     if n > 1:
         pair = np.array([[ahead[:-1, i] * m[i, j] * back[1:, j] * (e[1:] if j else 1) for j in (0, 1)] for i in (0, 1)])
-        expected = (pair / pair.sum((0, 1)) * inside[1:]).sum((2, 3))
+        expected = (pair / pair.sum((0, 1)) * inside[1:] * weight).sum((2, 3))
     return p, expected
 
 
@@ -104,14 +108,15 @@ class SpanTagger:
             return np.zeros(0)
         return forward_backward(*self._grid(tokens), self.p["moves"])[0][tokens.at, tokens.chain]
 
-    def train(self, tokens: Tokens, tags: np.ndarray) -> None:
-        moves = np.zeros((2, 2))
+    def train(self, tokens: Tokens, tags: np.ndarray, weight: np.ndarray) -> None:
+        """Learn from tagged tokens; each chain counts `weight` times."""
+        moves, of_token = np.zeros((2, 2)), weight[tokens.chain]
         next_ = np.flatnonzero(tokens.chain[1:] == tokens.chain[:-1])
-        np.add.at(moves, (tags[next_], tags[next_ + 1]), 1)
+        np.add.at(moves, (tags[next_], tags[next_ + 1]), of_token[next_])
 
         def gradient(_: int) -> dict[str, np.ndarray]:
-            p, expected = forward_backward(*self._grid(tokens), self.p["moves"])
-            wrong = p[tokens.at, tokens.chain] - tags
+            p, expected = forward_backward(*self._grid(tokens), self.p["moves"], weight)
+            wrong = (p[tokens.at, tokens.chain] - tags) * of_token
             each = np.repeat(wrong, tokens.features.shape[1])
             return {"features": np.bincount(tokens.features.ravel(), each, BUCKETS) + 0.01 * self.p["features"],
                     "bias": np.array([wrong.sum()]), "moves": expected - moves + 0.01 * self.p["moves"]}
@@ -142,30 +147,33 @@ def _telling(sets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     return (g2 >= LEAST_G2) & (have[1] / n[1] > 5 * have[0] / n[0])
 
 
-def fit(texts: pa.Table, labels: np.ndarray) -> SpanTagger | float:
-    """A trained tagger; without both labels, the constant score that fits: their mean, or 0 for no label."""
+def fit(texts: pa.Table, labels: np.ndarray, clean_share: int = CLEAN_SHARE) -> SpanTagger | float:
+    """A trained tagger; without both labels, the constant score that fits: their mean, or 0 for no label.
+
+    One in `clean_share` chains without a toxic token is learned from, and counts that many times.
+    """
     if len(set(labels.tolist())) < 2:
         return float(labels.mean()) if len(labels) else 0.0
     parts = [Tokens(data, bounds) for _, data, bounds in text_slices(texts.to_batches())]
     telling = _telling([np.unique(t.features[a:b]) for t in parts for a, b in zip(t.first[:-1], t.first[1:])], labels)
-    # Learn from the chains with a toxic token, and from one in eight of the others.
-    features, chains, ats, tags, n, done = [], [], [], [], 0, 0
+    features, chains, ats, tags, weights, n, done = [], [], [], [], [], 0, 0
     for t in parts:
         toxic = telling[t.features].any(1) & (labels[done + t.doc] == 1)
         done += len(t.first) - 1
-        use = np.arange(t.chains) % 8 == 0
-        use[t.chain[toxic]] = True
+        use, weight = np.arange(t.chains) % clean_share == 0, np.full(t.chains, float(clean_share))
+        use[t.chain[toxic]], weight[t.chain[toxic]] = True, 1.0
         keep = use[t.chain]
         features.append(t.features[keep])
         chains.append(n + (np.cumsum(use) - 1)[t.chain[keep]])
         ats.append(t.at[keep])
         tags.append(toxic[keep])
+        weights.append(weight[use])
         n += int(use.sum())
     sample = object.__new__(Tokens)
     sample.features, sample.chain, sample.at = map(np.concatenate, (features, chains, ats))
     sample.chains = n
     tagger = SpanTagger()
-    tagger.train(sample, np.concatenate(tags).astype(np.int64))
+    tagger.train(sample, np.concatenate(tags).astype(np.int64), np.concatenate(weights))
     x = np.concatenate([tagger.describe(t, tagger.probabilities(t)) for t in parts])
 
     def gradient(_: int) -> dict[str, np.ndarray]:

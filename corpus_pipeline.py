@@ -20,8 +20,9 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
-    scored = with_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return scored.where(F.col("quality_score") >= THRESHOLD).select(*docs.columns)
+    score = max(docs.columns, key=len) + "_score"  # no column has this name
+    scored = with_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), column=score)
+    return scored.where(F.col(score) >= THRESHOLD).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -66,33 +66,47 @@ def join_pieces(bpe: BytePairs, pieces: list[np.ndarray]) -> np.ndarray:
     return pieces[0]
 
 
-def _encode(batches: Iterator[pa.RecordBatch], path: str, keep: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
+def _decoded(bpe: BytePairs, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of 256 rows, with the text of the column ids in the new column decoded."""
+    for k in range(0, batch.num_rows, 256):
+        part = batch.slice(k, 256)
+        texts = [bpe.decode(np.frombuffer(x.as_buffer(), "<u4")).tobytes().decode(errors="replace")
+                 for x in part.column("ids")]
+        yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "decoded"])
+
+
+def _encode(batches: Iterator[pa.RecordBatch], path: str, keep: tuple[str, ...], decode: bool) -> Iterator[pa.RecordBatch]:
     bpe = byte_pairs(path)
     for rows, data, bounds in text_slices(batches):
         ids, at = bpe.encode_texts(data, bounds)
         packed = [ids[a:b].astype("<u4").tobytes() for a, b in zip(at[:-1], at[1:])]
-        yield pa.record_batch([*(rows.column(c) for c in keep), pa.array(np.diff(at)), pa.array(packed, pa.binary())],
+        out = pa.record_batch([*(rows.column(c) for c in keep), pa.array(np.diff(at)), pa.array(packed, pa.binary())],
                               names=[*keep, "n_tokens", "ids"])
+        yield from _decoded(bpe, out) if decode else [out]
 
 
-def _joined(table: pa.Table, path: str) -> pa.Table:
+def _joined(table: pa.Table, path: str, decode: bool) -> pa.Table:
     table = table.sort_by("piece")
     pieces = [np.frombuffer(x.as_buffer(), "<u4").astype(np.int32) for x in table.column("ids")]
     ids = join_pieces(byte_pairs(path), pieces)
-    return pa.table({"doc_id": table.column("doc_id")[:1], "n_tokens": [len(ids)],
-                     "ids": pa.array([ids.astype("<u4").tobytes()], pa.binary())})
+    out = pa.record_batch({"doc_id": table.column("doc_id")[:1].combine_chunks(), "n_tokens": pa.array([len(ids)]),
+                           "ids": pa.array([ids.astype("<u4").tobytes()], pa.binary())})
+    return pa.Table.from_batches(_decoded(byte_pairs(path), out) if decode else [out])
 
 
-def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None, piece_chars: int = PIECE_CHARS) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None, piece_chars: int = PIECE_CHARS,
+                     decode: bool = False) -> DataFrame:
     """One row per document: doc_id, n_tokens and ids, packed as little-endian unsigned 32-bit integers.
 
     `docs` has doc_id (long, unique, not null) and text. A null text is empty and has no ids. No special tokens
-    are added; their strings in a text become their ids.
+    are added; their strings in a text become their ids. With `decode` the ids are decoded again to the column decoded, by
+    the same workers, so that no second set of them has to load the vocabulary.
     """
     path = tokenizer_path(tokenizer_dir)
+    schema = _SCHEMA + ", decoded string" if decode else _SCHEMA
     docs = docs.select("doc_id", "text")
     long = F.coalesce(F.length("text") > piece_chars, F.lit(False))
-    whole = docs.where(~long).mapInArrow(partial(_encode, path=path, keep=("doc_id",)), _SCHEMA)
+    whole = docs.where(~long).mapInArrow(partial(_encode, path=path, keep=("doc_id",), decode=decode), schema)
     n = F.pow(2, F.ceil(F.log2(F.length("text") / piece_chars))).cast("int")
     cut = lambda k: F.floor(k * F.length("text") / F.col("n")).cast("int")
     pieces = docs.where(long).withColumn("n", n).select("doc_id", F.posexplode(F.transform(
@@ -100,22 +114,18 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None, piece_ch
     ).alias("piece", "text")).repartition("doc_id", "piece")
 
     def join_table(table: pa.Table) -> pa.Table:
-        return _joined(table, path)
+        return _joined(table, path, decode)
 
-    joined = pieces.mapInArrow(partial(_encode, path=path, keep=("doc_id", "piece")),
+    joined = pieces.mapInArrow(partial(_encode, path=path, keep=("doc_id", "piece"), decode=False),
                                "doc_id long, piece int, n_tokens long, ids binary") \
-        .groupBy("doc_id").applyInArrow(join_table, _SCHEMA)
+        .groupBy("doc_id").applyInArrow(join_table, schema)
     return whole.unionByName(joined)
 
 
 def _decode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     bpe = byte_pairs(path)
     for batch in batches:
-        for k in range(0, batch.num_rows, 256):
-            part = batch.slice(k, 256)
-            texts = [bpe.decode(np.frombuffer(x.as_buffer(), "<u4")).tobytes().decode(errors="replace")
-                     for x in part.column("ids")]
-            yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "decoded"])
+        yield from _decoded(bpe, batch)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -127,6 +137,6 @@ def decode_documents(encoded: DataFrame, tokenizer_dir: str | None = None) -> Da
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's ids and of the text decoded from them."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return decode_documents(encode_documents(docs)).select(
+    return encode_documents(docs, decode=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256)
         .alias("decoded_sha256"))

@@ -73,6 +73,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield (batch.slice(first, last - first), data[bounds[first]:bounds[last]],
                    bounds[first:last + 1] - bounds[first])
             first = last
+        del text, data, offsets
+        pa.default_memory_pool().release_unused()
 
 
 def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

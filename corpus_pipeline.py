@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetpulse.llm.bpe import decode_documents, encode_documents
+from streetpulse.llm.bpe import encode_documents
 from streetpulse.llm.buckets import sent_if_small
 from streetpulse.llm.contamination import find_items
 from streetpulse.llm.credentials import mask_secrets
@@ -45,7 +45,7 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
-    return decode_documents(encode_documents(docs))
+    return encode_documents(docs, decode=True)
 
 
 STAGES = [

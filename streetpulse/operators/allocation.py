@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from streetpulse.functions.modalities import (
     ALL, MAX_DENSITY, MODALITIES, max_density_of, modality_of, modality_set)
+from streetpulse.operators.blending import blend_counts
 
 CELL = ["data_source", "data_source_index"]
 
@@ -205,17 +206,15 @@ def count_envelopes(prepared: DataFrame, lengths: DataFrame, bounds: dict | None
 
 def allocate_uniform(prepared: DataFrame, lengths: DataFrame) -> DataFrame:
     """Older unweighted estimate: sum(l^2 * N / Lc) / sum(l^2) over the cells covering a street."""
-    per_cell = prepared.groupBy(*CELL, "timestamp").agg(F.sum("count").alias("_N"))
-    cell_len = lengths.groupBy(*CELL).agg(F.sum("length").alias("_Lc"))
-    streets = lengths.select("street_object_id", *CELL, "length")
-    rows = (per_cell.join(cell_len, CELL, "inner")
-            .where(F.col("_Lc").isNotNull() & (F.col("_Lc") != 0))
-            .join(streets, CELL, "inner"))
-    l2 = F.col("length") * F.col("length")
-    agg = rows.groupBy("street_object_id", "timestamp").agg(
-        F.sum(l2 * F.col("_N") / F.col("_Lc")).alias("_num"), F.sum(l2).alias("_den"))
-    return agg.select("street_object_id", "timestamp",
-                      F.try_divide(F.col("_num"), F.col("_den")).alias("density"))
+    # Gathered by cell first, as the blend packs the sums by cell.
+    per_cell = prepared.repartition(*CELL).groupBy(*CELL, "timestamp").agg(F.sum("count").alias("count")) \
+        .withColumn("modality", F.lit(ALL)).withColumn("measurement_type", F.lit(None).cast("string"))
+    cell_len = lengths.groupBy(*CELL).agg(F.sum("length").alias("_Lc")).where("_Lc is not null and _Lc != 0")
+    factors = lengths.join(cell_len, CELL).select(
+        *CELL, F.lit(ALL).alias("counted_modality"), "street_object_id", F.lit(MODALITIES[0]).alias("modality"), "length",
+        (1 / F.col("_Lc")).alias("share"))
+    return blend_counts(per_cell, lengths, factors, wide=True) \
+        .select("street_object_id", "timestamp", F.col(MODALITIES[0]).alias("density"))
 
 
 def mapped_cell_modalities(counts: DataFrame) -> DataFrame:

@@ -79,3 +79,10 @@ def test_wide_blend_moves_counts_instead_of_targets(spark, small_dir, network):
     prepared, lengths, weights = network
     wide = blend_counts(prepared, lengths, A.allocation_factors(lengths, weights), wide=True)
     assert_same_rows(wide.toPandas(), A.blend_wide(A.allocate_counts(*network)).toPandas())
+
+
+def test_uniform_estimate_moves_counts_instead_of_targets(network):
+    estimates = A.allocate_uniform(*network[:2])
+    assert not _moves_every_estimate(estimates)
+    out = {(r.street_object_id, r.timestamp.minute): r.density for r in estimates.collect()}
+    assert out == {(7, 0): pytest.approx((100 * 1.0 + 400 * 0.3) / 500), (8, 0): pytest.approx(1.0), (7, 5): pytest.approx(0.45)}

@@ -86,3 +86,7 @@ def test_uniform_estimate_moves_counts_instead_of_targets(network):
     assert not _moves_every_estimate(estimates)
     out = {(r.street_object_id, r.timestamp.minute): r.density for r in estimates.collect()}
     assert out == {(7, 0): pytest.approx((100 * 1.0 + 400 * 0.3) / 500), (8, 0): pytest.approx(1.0), (7, 5): pytest.approx(0.45)}
+
+
+def test_typical_day_moves_counts_and_hourly_means(spark, small_dir):
+    assert not _moves_every_estimate(monitoring.typical_day(spark, small_dir))

@@ -55,6 +55,12 @@ def _joins(df) -> set[str]:
     return set(re.findall(r"(\w+Join)\b", _plan(df)))
 
 
+def test_ingested_counts_are_written_by_the_tasks_that_read_them(spark, counts_dir, tmp_path, task_for_each_file):
+    for _ in range(2):  # a second run replaces the first
+        assert cleaning.ingest_counts(spark, counts_dir, str(tmp_path / "out")).count() == 60
+    assert _files_by_day(spark, str(tmp_path / "out")) == {"2024-03-05": 3, "2024-03-06": 3}
+
+
 @pytest.fixture
 def network(spark):
     """Counts of three cells, two of which share a street, with lengths and weights."""

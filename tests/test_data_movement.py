@@ -61,6 +61,11 @@ def test_ingested_counts_are_written_by_the_tasks_that_read_them(spark, counts_d
     assert _files_by_day(spark, str(tmp_path / "out")) == {"2024-03-05": 3, "2024-03-06": 3}
 
 
+def test_merged_counts_are_written_by_the_tasks_that_read_them(spark, counts_dir, tmp_path, task_for_each_file):
+    assert cleaning.merge_counts(spark, counts_dir, out_path=str(tmp_path / "out")).count() == 60
+    assert _files_by_day(spark, str(tmp_path / "out")) == {"2024-03-05": 3, "2024-03-06": 3}
+
+
 @pytest.fixture
 def network(spark):
     """Counts of three cells, two of which share a street, with lengths and weights."""

@@ -92,6 +92,13 @@ def test_wide_blend_moves_counts_instead_of_targets(spark, small_dir, network):
     assert_same_rows(wide.toPandas(), A.blend_wide(A.allocate_counts(*network)).toPandas())
 
 
+def test_long_blend_moves_counts_instead_of_targets(network):
+    prepared, lengths, weights = network
+    long = blend_counts(prepared, lengths, A.allocation_factors(lengths, weights), wide=False)
+    assert not _moves_every_estimate(long)
+    assert_same_rows(long.toPandas(), A.blend_targets(A.allocate_counts(*network)).toPandas())
+
+
 def test_uniform_estimate_moves_counts_instead_of_targets(network):
     estimates = A.allocate_uniform(*network[:2])
     assert not _moves_every_estimate(estimates)

@@ -12,6 +12,7 @@ from streetpulse.functions.modalities import MODALITIES
 from streetpulse.operators import allocation as A
 from streetpulse.operators.blending import blend_counts
 from streetpulse.plans import allocation, cleaning, monitoring, spatial
+from streetpulse.sources.tables import write_counts
 
 
 @pytest.fixture
@@ -61,6 +62,14 @@ def test_ingested_counts_are_written_by_the_tasks_that_read_them(spark, counts_d
     assert _files_by_day(spark, str(tmp_path / "out")) == {"2024-03-05": 3, "2024-03-06": 3}
 
 
+def test_written_counts_hold_each_outline_once(spark, tmp_path):
+    # 2,000 outlines of 1,000 made-up characters, each in 20 rows
+    outline = F.concat_ws(",", *[F.sha2((F.col("id") % 2000 * 16 + k).cast("string"), 256) for k in range(16)])
+    counts = spark.range(0, 40_000, numPartitions=1).select(F.timestamp_seconds(F.lit(1709596800)).alias("timestamp"), outline.alias("locationrange"))
+    write_counts(counts, str(tmp_path / "out"))
+    assert sum(f.stat().st_size for f in (tmp_path / "out").rglob("*.parquet")) < 4_000_000
+
+
 def test_merged_counts_are_written_by_the_tasks_that_read_them(spark, counts_dir, tmp_path, task_for_each_file):
     assert cleaning.merge_counts(spark, counts_dir, out_path=str(tmp_path / "out")).count() == 60
     assert _files_by_day(spark, str(tmp_path / "out")) == {"2024-03-05": 3, "2024-03-06": 3}

@@ -75,6 +75,10 @@ def test_merged_counts_are_written_by_the_tasks_that_read_them(spark, counts_dir
     assert _files_by_day(spark, str(tmp_path / "out")) == {"2024-03-05": 3, "2024-03-06": 3}
 
 
+def test_counts_do_not_move_to_find_those_on_the_network(spark, small_dir, no_small_tables):
+    assert _joins(cleaning.counts_on_network(spark, small_dir)) == {"BroadcastHashJoin"}
+
+
 @pytest.fixture
 def network(spark):
     """Counts of three cells, two of which share a street, with lengths and weights."""

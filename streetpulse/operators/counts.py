@@ -157,7 +157,7 @@ def counts_on_network(counts: DataFrame, segments: DataFrame) -> DataFrame:
 def select_series(mapped: DataFrame, series: DataFrame) -> DataFrame:
     """Rows of the listed (data_source, data_source_index, modality) series."""
     keys = series.select(*CELL, "modality").distinct()
-    return mapped.join(keys, CELL + ["modality"], "left_semi").select(*mapped.columns)
+    return mapped.join(F.broadcast(keys), CELL + ["modality"], "left_semi").select(*mapped.columns)
 
 
 def filter_cell_ids(counts: DataFrame, ids: DataFrame) -> DataFrame:

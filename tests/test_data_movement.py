@@ -79,6 +79,10 @@ def test_counts_do_not_move_to_find_those_on_the_network(spark, small_dir, no_sm
     assert _joins(cleaning.counts_on_network(spark, small_dir)) == {"BroadcastHashJoin"}
 
 
+def test_counts_do_not_move_to_find_chosen_series(spark, small_dir, no_small_tables):
+    assert _joins(cleaning.select_series(spark, small_dir)) == {"BroadcastHashJoin"}
+
+
 @pytest.fixture
 def network(spark):
     """Counts of three cells, two of which share a street, with lengths and weights."""

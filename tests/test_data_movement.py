@@ -83,6 +83,11 @@ def test_counts_do_not_move_to_find_chosen_series(spark, small_dir, no_small_tab
     assert _joins(cleaning.select_series(spark, small_dir)) == {"BroadcastHashJoin"}
 
 
+def test_counts_do_not_move_to_find_covered_cells(spark, small_dir, no_small_tables):
+    # The outermost join picks the counts.
+    assert re.search(r"(\w+Join)\b", _plan(spatial.filter_by_coverage(spark, small_dir)))[1] == "BroadcastHashJoin"
+
+
 @pytest.fixture
 def network(spark):
     """Counts of three cells, two of which share a street, with lengths and weights."""

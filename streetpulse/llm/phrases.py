@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from streetpulse.llm.buckets import sent_if_small
 from streetpulse.llm.words import runs, text_slices
-from streetpulse.session import shared_dir
+from streetpulse.session import scratch_path, shared_dir
 
 LEAST, LONGEST, PLACES = 100, 5, 2_000
 #: Share of a language's words that the first round expands; each later round takes four times as many.
@@ -109,6 +109,13 @@ def _found(docs: DataFrame, starts: DataFrame) -> DataFrame:
     return found if sent is not None else found.join(starts, columns, "left_semi")
 
 
+def _written(contexts: DataFrame) -> DataFrame:
+    """The same rows from files below the shared folder: by column, repeated words take a fraction of a checkpoint's space."""
+    path = scratch_path(contexts.sparkSession, "phrase-contexts")
+    contexts.write.option("compression", "zstd").parquet(path)
+    return contexts.sparkSession.read.schema(contexts.schema).parquet(path)
+
+
 def _phrases(contexts: DataFrame, longest: int) -> DataFrame:
     """One row for each phrase of two words or more that begins a context: lang, phrase, before and after."""
     options = [F.when(F.col(_WORDS[m - 1]).isNotNull(), F.struct(
@@ -181,10 +188,12 @@ def collocations(docs: DataFrame, places: int = PLACES, least: int = LEAST) -> D
     phrase that is frequent enough has no rows.
     """
     docs = docs.select("text", "lang")
+    # Most different words are rare; they only count for the total and share a row without a word.
     words = docs.mapInArrow(_word_counts, "lang string, phrase string, f long").groupBy("lang", "phrase") \
+        .agg(F.sum("f").alias("f")).groupBy("lang", F.when(F.col("f") >= least, F.col("phrase")).alias("phrase")) \
         .agg(F.sum("f").alias("f")).checkpoint(eager=True)
     totals = words.groupBy("lang").agg(F.sum("f").alias("n")).checkpoint(eager=True)
-    words = words.where(F.col("f") >= least)
+    words = words.where("phrase is not null")
     # Counts doubling from band to band: a few dozen rows for each language.
     band = F.floor(F.log2(F.col("f") / least)).cast("int")
     bands: dict[str, list] = {}
@@ -204,7 +213,7 @@ def collocations(docs: DataFrame, places: int = PLACES, least: int = LEAST) -> D
             limits.append((lang, rarest, last.commonest))
         frontier = words.join(F.broadcast(docs.sparkSession.createDataFrame(limits, "lang string, lo long, hi long")), "lang") \
             .where("f between lo and hi").select("lang", F.col("phrase").alias("w0"))
-        contexts = _found(docs, frontier).where("w1 is not null").checkpoint(eager=True)
+        contexts = _written(_found(docs, frontier).where("w1 is not null"))
         found = _candidates(contexts, least).checkpoint(eager=True)
         scored = _scored(docs, found, words, totals, done, places)
         done = (scored if done is None else done.unionByName(scored)).checkpoint(eager=True)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import collections
 import hashlib
 import heapq
+import pathlib
 import re
 
 import numpy as np
@@ -72,6 +73,17 @@ def test_phrases_are_right_when_first_words_are_joined_instead_of_sent(spark, mo
     assert sorted(map(tuple, found.collect())) == best_phrases(rows, 50, 3)
 
 
+def test_phrases_keep_little_on_disk(spark):
+    words = np.array([f"word{k}" for k in range(20)])
+    docs = spark.createDataFrame([(" ".join(DRAW.choice(words, 2_000)), "en") for _ in range(100)], "text string, lang string")
+    folder = pathlib.Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    before = size()
+    assert phrases.collocations(docs).count() > 0
+    # 200,000 places of a word, each with six neighbours, in one round
+    assert size() - before < 5_000_000
+
+
 def test_products_past_64_bits_are_exact(spark):
     a, n, l, r = 10 ** 12 + 7, 10 ** 14 + 3, 10 ** 13 + 1, 3 * 10 ** 13 + 11
     row = spark.range(1).select(F.lit(a).alias("a"), F.lit(n).alias("n"), F.lit(l).alias("l"), F.lit(r).alias("r"))

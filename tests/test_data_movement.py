@@ -11,6 +11,7 @@ from conftest import assert_same_rows
 from streetpulse.functions.modalities import MODALITIES
 from streetpulse.operators import allocation as A
 from streetpulse.operators.blending import blend_counts
+from streetpulse.operators.spatial import distinct_cell_shapes
 from streetpulse.plans import allocation, cleaning, monitoring, spatial
 from streetpulse.sources.tables import write_counts
 
@@ -88,6 +89,17 @@ def test_counts_do_not_move_to_find_covered_cells(spark, small_dir, no_small_tab
     assert re.search(r"(\w+Join)\b", _plan(spatial.filter_by_coverage(spark, small_dir)))[1] == "BroadcastHashJoin"
 
 
+def test_only_outlines_of_the_earliest_times_are_compared(spark):
+    counts = spark.createDataFrame(
+        [("area", "1", 20, "POINT (1 1)"), ("area", "1", 10, "POINT (3 3)"), ("area", "1", 10, "POINT (2 2)"),
+         ("area", None, 10, "POINT (5 5)"), ("area", None, None, "POINT (6 6)"), ("loop", "2", 10, None), ("loop", "2", 10, "POINT (7 7)")],
+        "data_source string, data_source_index string, t long, locationrange string").withColumn("timestamp", F.timestamp_seconds("t"))
+    shapes = distinct_cell_shapes(counts)
+    assert {(r.data_source, r.data_source_index): r.shape for r in shapes.collect()} == \
+        {("area", "1"): "POINT (2 2)", ("area", None): "POINT (6 6)", ("loop", "2"): None}
+    assert _joins(shapes) == {"BroadcastHashJoin"}
+
+
 @pytest.fixture
 def network(spark):
     """Counts of three cells, two of which share a street, with lengths and weights."""

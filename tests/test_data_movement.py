@@ -11,9 +11,10 @@ from conftest import assert_same_rows
 from streetpulse.functions.modalities import MODALITIES
 from streetpulse.operators import allocation as A
 from streetpulse.operators.blending import blend_counts
+from streetpulse.operators.network import subnetwork
 from streetpulse.operators.spatial import distinct_cell_shapes
 from streetpulse.plans import allocation, cleaning, monitoring, spatial
-from streetpulse.sources.tables import write_counts
+from streetpulse.sources.tables import read_counts, read_table, write_counts
 
 
 @pytest.fixture
@@ -89,6 +90,13 @@ def test_counts_do_not_move_to_find_covered_cells(spark, small_dir, no_small_tab
     assert re.search(r"(\w+Join)\b", _plan(spatial.filter_by_coverage(spark, small_dir)))[1] == "BroadcastHashJoin"
 
 
+def test_counts_do_not_move_to_find_those_of_a_subnetwork(spark, small_dir, no_small_tables):
+    tables = [read_table(spark, small_dir, t) for t in ("street_segments", "intersections")]
+    seeds = spark.createDataFrame([(3.7, 51.0)], "x double, y double")
+    counts = subnetwork(read_counts(spark, small_dir), *tables, seeds)["sensor_counts"]
+    assert re.search(r"(\w+Join)\b", _plan(counts))[1] == "BroadcastHashJoin"
+
+
 def test_only_outlines_of_the_earliest_times_are_compared(spark):
     counts = spark.createDataFrame(
         [("area", "1", 20, "POINT (1 1)"), ("area", "1", 10, "POINT (3 3)"), ("area", "1", 10, "POINT (2 2)"),

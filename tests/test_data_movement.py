@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows
 from streetpulse.functions.modalities import MODALITIES
 from streetpulse.operators import allocation as A
+from streetpulse.operators import monitoring as M
 from streetpulse.operators.blending import blend_counts
 from streetpulse.operators.network import subnetwork
 from streetpulse.operators.spatial import distinct_cell_shapes
@@ -150,3 +151,22 @@ def test_uniform_estimate_moves_counts_instead_of_targets(network):
 
 def test_typical_day_moves_counts_and_hourly_means(spark, small_dir):
     assert not _moves_every_estimate(monitoring.typical_day(spark, small_dir))
+
+
+def test_sensor_check_moves_counts_instead_of_targets(network):
+    prepared, lengths, weights = network
+    checked = M.cross_check_sensors(prepared, lengths, weights)
+    assert not re.search(r"hashpartitioning\(street_object_id#\d+L?, modality#\d+, timestamp#", _plan(checked))
+    hourly = prepared.groupBy(*A.CELL, "modality", "measurement_type").agg(F.avg("count").alias("count"), F.min("timestamp").alias("timestamp"))
+    targets = [r for r in A.allocation_rows(hourly, lengths, weights).collect()]
+    expected = {}
+    for cell in {(r.data_source, r.data_source_index, r.counted_modality) for r in targets}:
+        parts = []
+        for own in (r for r in targets if (r.data_source, r.data_source_index, r.counted_modality) == cell):
+            others = [r for r in targets if (r.street_object_id, r.modality) == (own.street_object_id, own.modality)
+                      and (r.data_source, r.data_source_index) != cell[:2]]
+            total = sum(r.length ** 2 for r in others)
+            parts.append(own.length * sum(r.length ** 2 * r.target for r in others) / total if total else None)
+        if None not in parts:
+            expected[cell] = pytest.approx(sum(parts))
+    assert expected and {(r.data_source, r.data_source_index, r.modality): r.estimate for r in checked.collect()} == expected

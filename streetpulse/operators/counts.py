@@ -58,6 +58,15 @@ def rollup_modalities(mapped: DataFrame) -> DataFrame:
             .select(*ROLLED_COLUMNS))
 
 
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows dealt by `columns` over all shuffle partitions of the session.
+
+    As the number is given, Spark merges none of them: readings are small when
+    compressed, but sorting or grouping them takes many times that memory.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def clean_readings(counts: DataFrame) -> DataFrame:
     """dedupe, snap, map and roll up in one pass over the data.
 
@@ -74,7 +83,7 @@ def clean_readings(counts: DataFrame) -> DataFrame:
         F.coalesce(F.col("measurement_type"), F.lit("count")).alias("_type"),
     )
     group = ["data_source", "data_source_index", "_modality", "_type", "_minute"]
-    distinct_rows = keyed.repartition(*group).dropDuplicates(READING_COLUMNS + group[2:])
+    distinct_rows = spread(keyed, *group).dropDuplicates(READING_COLUMNS + group[2:])
     return (distinct_rows.groupBy(*group)
             .agg(F.sum(F.coalesce(F.col("count"), F.lit(0.0))).alias("count"),
                  F.avg("speed").alias("speed"))

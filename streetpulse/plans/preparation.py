@@ -17,7 +17,8 @@ PREPARED_COLUMNS = ["data_source", "data_source_index", "modality", "measurement
 
 def snapshots(rolled: DataFrame, segments: DataFrame) -> DataFrame:
     """Rolled-up readings as people present at an instant; each series' frequency is found in the same pass."""
-    with_length = C.fill_speeds(rolled).join(C.cell_lengths(segments), C.CELL, "left")
+    # By cell, which serves the join and all windows over a series.
+    with_length = C.spread(C.fill_speeds(rolled), *C.CELL).join(C.cell_lengths(segments), C.CELL, "left")
     with_freq = (with_length.withColumn("_gap", C._gap_seconds())
                  .withColumn("frequency", C.frequency_column()))
     return with_freq.select(*[C.snapshot_count().alias("count") if c == "count" else F.col(c)

@@ -12,9 +12,11 @@ from streetpulse.functions.modalities import MODALITIES
 from streetpulse.operators import allocation as A
 from streetpulse.operators import monitoring as M
 from streetpulse.operators.blending import blend_counts
+from streetpulse.operators.counts import clean_readings
 from streetpulse.operators.network import subnetwork
 from streetpulse.operators.spatial import distinct_cell_shapes
 from streetpulse.plans import allocation, cleaning, monitoring, spatial
+from streetpulse.plans.preparation import snapshots
 from streetpulse.sources.tables import read_counts, read_table, write_counts
 
 
@@ -170,3 +172,10 @@ def test_sensor_check_moves_counts_instead_of_targets(network):
         if None not in parts:
             expected[cell] = pytest.approx(sum(parts))
     assert expected and {(r.data_source, r.data_source_index, r.modality): r.estimate for r in checked.collect()} == expected
+
+
+def test_readings_are_spread_over_all_tasks(spark, small_dir):
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rolled = clean_readings(read_counts(spark, small_dir))
+    assert rolled.rdd.getNumPartitions() == tasks
+    assert snapshots(rolled, read_table(spark, small_dir, "street_segments")).rdd.getNumPartitions() == tasks

@@ -57,7 +57,8 @@ def upsample_counts(filled: DataFrame, step_seconds: int = STEP_SECONDS) -> Data
     """
     step = step_seconds * MICROS
     series = Window.partitionBy(*SERIES)
-    later = Window.partitionBy(*SERIES).orderBy(F.col("_t").desc()) \
+    # By the timestamp itself, as the rows of interpolate_gaps already lie in that order.
+    later = Window.partitionBy(*SERIES).orderBy(F.col("timestamp").desc()) \
         .rowsBetween(Window.unboundedPreceding, -1)
     rows = (filled.where(F.col("count").isNotNull())
             .withColumn("_t", F.unix_micros("timestamp"))

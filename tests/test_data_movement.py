@@ -15,6 +15,7 @@ from streetpulse.operators.blending import blend_counts
 from streetpulse.operators.counts import clean_readings
 from streetpulse.operators.network import subnetwork
 from streetpulse.operators.spatial import distinct_cell_shapes
+from streetpulse.operators.timeseries import interpolate_gaps, upsample_counts
 from streetpulse.plans import allocation, cleaning, monitoring, spatial
 from streetpulse.plans.preparation import snapshots
 from streetpulse.sources.tables import read_counts, read_table, write_counts
@@ -179,3 +180,8 @@ def test_readings_are_spread_over_all_tasks(spark, small_dir):
     rolled = clean_readings(read_counts(spark, small_dir))
     assert rolled.rdd.getNumPartitions() == tasks
     assert snapshots(rolled, read_table(spark, small_dir, "street_segments")).rdd.getNumPartitions() == tasks
+
+
+def test_series_are_sorted_once_in_each_direction(spark, small_dir):
+    readings = clean_readings(read_counts(spark, small_dir))
+    assert len(re.findall(r"\bSort \[", _plan(upsample_counts(interpolate_gaps(readings))))) == 2

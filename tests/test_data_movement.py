@@ -11,6 +11,7 @@ from conftest import assert_same_rows
 from streetpulse.functions.modalities import MODALITIES
 from streetpulse.operators import allocation as A
 from streetpulse.operators import monitoring as M
+from streetpulse.operators import spatial as S
 from streetpulse.operators.blending import blend_counts
 from streetpulse.operators.counts import clean_readings
 from streetpulse.operators.network import subnetwork
@@ -185,3 +186,13 @@ def test_readings_are_spread_over_all_tasks(spark, small_dir):
 def test_series_are_sorted_once_in_each_direction(spark, small_dir):
     readings = clean_readings(read_counts(spark, small_dir))
     assert len(re.findall(r"\bSort \[", _plan(upsample_counts(interpolate_gaps(readings))))) == 2
+
+
+def test_street_ends_are_dealt_out_by_place(spark, monkeypatch):
+    register = spark.createDataFrame([(1, "LINESTRING (0 0, 1 1)"), (2, "LINESTRING (1 1, 2 0)"), (3, "LINESTRING (5 5, 6 6)")],
+                                     "WS_OIDN long, geometry string")
+    found = []
+    monkeypatch.setattr(S, "connected_components", lambda links: found.append(links) or links.selectExpr("src as node", "dst as label"))
+    S.find_intersections(register)
+    assert [tuple(r) for r in found[0].collect()] == [(3, 4)]
+    assert _joins(found[0]) == {"SortMergeJoin"}

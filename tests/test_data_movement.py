@@ -196,3 +196,8 @@ def test_street_ends_are_dealt_out_by_place(spark, monkeypatch):
     S.find_intersections(register)
     assert [tuple(r) for r in found[0].collect()] == [(3, 4)]
     assert _joins(found[0]) == {"SortMergeJoin"}
+
+
+def test_outlines_are_read_by_all_tasks(spark, small_dir):
+    shapes = distinct_cell_shapes(read_counts(spark, small_dir))
+    assert shapes.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))

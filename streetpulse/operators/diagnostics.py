@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streetpulse.functions.modalities import ALL, MODALITIES
 from streetpulse.functions.ranking import exact_quantiles, with_global_index
 from streetpulse.operators.allocation import street_catalog, unpivot_densities
+from streetpulse.operators.counts import spread
 
 CELL = ["data_source", "data_source_index"]
 RUN_CELL_TIME = ["run_id", "data_source", "data_source_index", "timestamp"]
@@ -20,13 +21,15 @@ def implied_counts(densities_long: DataFrame, lengths: DataFrame,
     For 'all' the sum runs over the four modalities, else over that modality.
     `cell_modes` holds each cell's mapped modalities ('all' included).
     """
-    per_street = densities_long.join(
+    per_street = spread(densities_long, "street_object_id").join(
         lengths.select("street_object_id", *CELL, "length"), "street_object_id", "inner")
-    per_mode = per_street.groupBy(*RUN_CELL_TIME, "modality").agg(
-        F.sum(F.col("length") * F.col("density")).alias("implied"))
-    total = per_mode.groupBy(*RUN_CELL_TIME).agg(F.sum("implied").alias("implied")) \
-        .withColumn("modality", F.lit(ALL))
-    both = per_mode.unionByName(total)
+    # One row per cell and time carries the sums of all modes, so that they are made and moved once.
+    people, of = F.col("length") * F.col("density"), lambda m: F.col("modality") == m
+    sums = [F.struct(F.lit(m).alias("modality"), F.sum(F.when(of(m), people)).alias("implied"), F.max(of(m)).alias("_given"))
+            for m in MODALITIES]
+    total = F.struct(F.lit(ALL).alias("modality"), F.sum(people).alias("implied"), F.lit(True).alias("_given"))
+    both = per_street.groupBy(*RUN_CELL_TIME).agg(F.array(*sums, total).alias("_m")) \
+        .select(*RUN_CELL_TIME, F.inline("_m")).where("_given")
     return (both.join(cell_modes.select(*CELL, "modality").distinct(), CELL + ["modality"], "inner")
             .select("run_id", *CELL, "modality", "timestamp", "implied"))
 

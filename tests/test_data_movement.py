@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows
 from streetpulse.functions.modalities import MODALITIES
 from streetpulse.operators import allocation as A
+from streetpulse.operators import diagnostics as D
 from streetpulse.operators import monitoring as M
 from streetpulse.operators import spatial as S
 from streetpulse.operators.blending import blend_counts
@@ -201,3 +202,14 @@ def test_street_ends_are_dealt_out_by_place(spark, monkeypatch):
 def test_outlines_are_read_by_all_tasks(spark, small_dir):
     shapes = distinct_cell_shapes(read_counts(spark, small_dir))
     assert shapes.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_densities_are_spread_over_all_tasks(spark, network):
+    _, lengths, _ = network
+    densities = spark.createDataFrame([("a", 7, "bike_density", 0.5), ("a", 8, "bike_density", 0.1)],
+                                      "run_id string, street_object_id long, modality string, density double") \
+        .withColumn("timestamp", F.timestamp_seconds(F.lit(0)))
+    modes = spark.createDataFrame([("area", "1", "all")], "data_source string, data_source_index string, modality string")
+    implied = D.implied_counts(densities, lengths, modes)
+    assert [r.implied for r in implied.collect()] == [pytest.approx(8.0)]
+    assert "REPARTITION_BY_NUM" in _plan(implied)

@@ -12,6 +12,7 @@ from streetpulse.functions.modalities import MODALITIES
 from streetpulse.operators import allocation as A
 from streetpulse.operators import diagnostics as D
 from streetpulse.operators import monitoring as M
+from streetpulse.operators import overlay as O
 from streetpulse.operators import spatial as S
 from streetpulse.operators.blending import blend_counts
 from streetpulse.operators.counts import clean_readings
@@ -213,3 +214,16 @@ def test_densities_are_spread_over_all_tasks(spark, network):
     implied = D.implied_counts(densities, lengths, modes)
     assert [r.implied for r in implied.collect()] == [pytest.approx(8.0)]
     assert "REPARTITION_BY_NUM" in _plan(implied)
+
+
+def test_counts_move_to_their_zones_without_outlines(spark):
+    cells = [("area", "1", 0, "POLYGON ((0 0, 1 0, 1 1, 0 1, 0 0))"), ("area", "1", 60, "POLYGON ((0 0, 2 0, 2 2, 0 2, 0 0))"),
+             ("area", "1", 60, "POLYGON ((0 0, 2 0, 2 2, 0 2, 0 0))"), ("area", "1", 90, None)]
+    counts = spark.createDataFrame(cells, "data_source string, data_source_index string, t long, locationrange string") \
+        .withColumn("timestamp", F.timestamp_seconds("t"))
+    zones = spark.createDataFrame([(z, "boundary", "POLYGON ((0 0, 3 0, 3 3, 0 3, 0 0))") for z in (7, 8)], "zone_id long, role string, geometry string")
+    merged = O.merge_zone_counts(counts, zones)
+    assert sorted((r.zone_id, r.t, r.locationrange or "") for r in merged.collect()) == \
+        sorted((z, t, shape or "") for z in (7, 8) for _, _, t, shape in cells)
+    moved = re.search(r"Exchange hashpartitioning\(zone_id.*\n.*Project \[(.*)\]", _plan(merged))[1]
+    assert "_outline#" in moved and "locationrange#" not in moved.replace("_outline#", "")

@@ -216,7 +216,9 @@ def test_densities_are_spread_over_all_tasks(spark, network):
     assert "REPARTITION_BY_NUM" in _plan(implied)
 
 
-def test_counts_move_to_their_zones_without_outlines(spark):
+@pytest.mark.parametrize("zone_rows", [O.ZONE_ROWS, 2])
+def test_counts_move_to_their_zones_without_outlines(spark, monkeypatch, zone_rows):
+    monkeypatch.setattr(O, "ZONE_ROWS", zone_rows)
     cells = [("area", "1", 0, "POLYGON ((0 0, 1 0, 1 1, 0 1, 0 0))"), ("area", "1", 60, "POLYGON ((0 0, 2 0, 2 2, 0 2, 0 0))"),
              ("area", "1", 60, "POLYGON ((0 0, 2 0, 2 2, 0 2, 0 0))"), ("area", "1", 90, None)]
     counts = spark.createDataFrame(cells, "data_source string, data_source_index string, t long, locationrange string") \
